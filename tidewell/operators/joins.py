@@ -1,0 +1,22 @@
+"""Joins against small sides whose size has been measured."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Persist a dimension, count it, and mark it for broadcast only if small.
+
+    The count is the proof of size; above the limit the frame is returned
+    unmarked and Spark plans a shuffled join instead.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
