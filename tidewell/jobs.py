@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans import cleaning, reports
+from tidewell.plans import analytics, audits, checks, cleaning, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -148,3 +148,149 @@ def occupancy_by_rating_diced(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def tourism_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.tourism_rollup(warehouse(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------- analytics
+
+def occupancy_trend_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.occupancy_trend_monthly(warehouse(spark, raw_dir))
+
+
+def arrivals_yoy_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.arrivals_yoy_growth(warehouse(spark, raw_dir))
+
+
+def top_destinations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.top_destinations(warehouse(spark, raw_dir))
+
+
+def seasonal_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seasonal_profile(warehouse(spark, raw_dir))
+
+
+def weather_occupancy_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.weather_occupancy_correlation(warehouse(spark, raw_dir))
+
+
+def city_revenue_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.city_revenue_rollup(staged(spark, raw_dir).monthly)
+
+
+def listing_count_by_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.listing_count_by_band(warehouse(spark, raw_dir))
+
+
+def expenditure_per_arrival(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.expenditure_per_arrival(warehouse(spark, raw_dir))
+
+
+def implied_fx_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.implied_fx_rates(staged(spark, raw_dir).monthly)
+
+
+def weather_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.weather_by_country(warehouse(spark, raw_dir))
+
+
+def approx_distinct_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.approx_distinct_listings(staged(spark, raw_dir).monthly)
+
+
+def approx_occupancy_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.approx_occupancy_quantiles(staged(spark, raw_dir).monthly)
+
+
+# --------------------------------------------------------------------------- audits
+
+def duplicate_lines_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawInputs(spark, raw_dir)
+    return audits.duplicate_lines_report(raw.listing_rows, raw.monthly_rows)
+
+
+def restated_months_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.restated_months_report(RawInputs(spark, raw_dir).monthly_rows)
+
+
+def orphan_monthly_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawInputs(spark, raw_dir)
+    return audits.orphan_monthly_listings(cleaning.clean_monthly(raw.monthly_rows),
+                                          cleaning.clean_listings(raw.listing_rows))
+
+
+def country_spelling_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawInputs(spark, raw_dir)
+    spellings = audits.country_spellings(raw.listing_rows, raw.monthly_rows, raw.weather_rows,
+                                         raw.arrivals_sheet, raw.expenditure_sheet, raw.departures_sheet)
+    return audits.country_spelling_variants(spellings)
+
+
+def file_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawInputs(spark, raw_dir)
+    bad = cleaning.quarantine_bad_lines(raw.listing_rows, raw.monthly_rows)
+    return audits.file_inventory(raw.listing_rows, raw.monthly_rows, bad)
+
+
+def monthly_quality_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.monthly_quality_rules(RawInputs(spark, raw_dir).monthly_rows)
+
+
+def late_monthly_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.late_monthly_arrivals(RawInputs(spark, raw_dir).monthly_rows)
+
+
+def weather_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.weather_coverage(RawInputs(spark, raw_dir).weather_rows)
+
+
+def tourism_sheet_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawInputs(spark, raw_dir)
+    return audits.tourism_sheet_issues(raw.arrivals_sheet, raw.expenditure_sheet, raw.departures_sheet)
+
+
+# --------------------------------------------------------------------------- constraint checks
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_not_null(warehouse(spark, raw_dir))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(warehouse(spark, raw_dir))
+
+
+def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_unique(warehouse(spark, raw_dir))
+
+
+def conform_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.conform_types(warehouse(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------- publishing
+
+def warehouse_store(spark: SparkSession) -> VersionedStore:
+    return VersionedStore(spark, shared_root(spark) + "/published")
+
+
+def export_store(spark: SparkSession) -> VersionedStore:
+    return VersionedStore(spark, shared_root(spark) + "/exports")
+
+
+def stage_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the four staged tables; report status and rows per table."""
+    return publish.stage_sources(spark, RawInputs(spark, raw_dir), staging_store(spark))
+
+
+def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh: build the six tables from raw inputs and publish them together."""
+    return publish.publish_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
+
+
+def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the five reports of a freshly built warehouse as JSON."""
+    return publish.export_reports_json(spark, warehouse(spark, raw_dir), export_store(spark))
+
+
+def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw inputs to staged tables, the published warehouse and the five reports."""
+    return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),
+                                      warehouse_store(spark))

@@ -46,24 +46,26 @@ class VersionedStore:
         return f"{self.root}/{name}/_commits"
 
     def write_table(self, path: str, df: DataFrame, fmt: str = "parquet",
-                    partition_by: Sequence[str] = ()) -> int:
+                    partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> int:
         """Write one table to a new path, counting rows during the write."""
         obs = Observation()
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = writer.options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(path)
         return int(obs.get["rows"])
 
     def publish(self, name: str, tables: Mapping[str, DataFrame],
-                partition_by: Mapping[str, Sequence[str]] | None = None) -> tuple[str, dict[str, int]]:
+                partition_by: Mapping[str, Sequence[str]] | None = None, fmt: str = "parquet",
+                options: Mapping[str, str] | None = None) -> tuple[str, dict[str, int]]:
         """Write every table of the set in the given order, then commit them together."""
         version = new_version_id()
         counts: dict[str, int] = {}
         records = []
         for table, df in tables.items():
             path = f"{self.root}/{name}/version={version}/{table}"
-            counts[table] = self.write_table(path, df, partition_by=(partition_by or {}).get(table, ()))
+            counts[table] = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()), options)
             records.append((version, table, path, counts[table]))
         (self.spark.createDataFrame(records, COMMIT_SCHEMA)
              .coalesce(1).write.mode("append").json(self._commits(name)))
@@ -86,6 +88,15 @@ class VersionedStore:
         rows = log.where(F.col("version") == version).select("table_name", "path").collect()
         return {r["table_name"]: self.spark.read.parquet(r["path"]) for r in rows}
 
+    def latest_paths(self, name: str) -> dict[str, str]:
+        """Paths of the tables of the newest committed version."""
+        version = self.latest_version(name)
+        if version is None:
+            return {}
+        log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
+        return {r["table_name"]: r["path"] for r in
+                log.where(F.col("version") == version).select("table_name", "path").collect()}
+
     def row_counts(self, name: str) -> DataFrame:
         """`(table_name, row_count)` of the newest committed version."""
         version = self.latest_version(name)
