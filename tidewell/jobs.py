@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans import analytics, audits, checks, cleaning, publish, reports
+from tidewell.plans import analytics, audits, checks, cleaning, incremental, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -294,3 +294,24 @@ def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw inputs to staged tables, the published warehouse and the five reports."""
     return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),
                                       warehouse_store(spark))
+
+
+# --------------------------------------------------------------------------- current tables
+
+def current_store(spark: SparkSession) -> VersionedStore:
+    return VersionedStore(spark, shared_root(spark) + "/current")
+
+
+def listing_latest_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge listing scrapes into the current listing table and return it."""
+    return incremental.listing_latest(current_store(spark), RawInputs(spark, raw_dir).listing_rows)
+
+
+def monthly_latest_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge monthly deliveries into the current monthly table and return it."""
+    return incremental.monthly_latest(current_store(spark), RawInputs(spark, raw_dir).monthly_rows)
+
+
+def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge listing scrapes into the versioned listing history and return it."""
+    return incremental.merge_history(current_store(spark), RawInputs(spark, raw_dir).listing_rows)
