@@ -9,8 +9,9 @@ and return what they wrote, read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.plans import analytics, audits, checks, cleaning, incremental, publish, reports
+from tidewell.plans import analytics, audits, checks, cleaning, incremental, models, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -315,3 +316,23 @@ def monthly_latest_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge listing scrapes into the versioned listing history and return it."""
     return incremental.merge_history(current_store(spark), RawInputs(spark, raw_dir).listing_rows)
+
+
+# --------------------------------------------------------------------------- models
+
+def occupancy_holdout_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predict 2024 listing-month occupancy from earlier months of the current monthly table."""
+    current = incremental.merge_latest(None, incremental.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows),
+                                       ["listing_id", "month"], incremental.MONTHLY_CURRENT_COLUMNS)
+    predictions, _ = models.fit_predict_occupancy(current)
+    return predictions
+
+
+def occupancy_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast the next months of mean occupancy per country from the warehouse."""
+    wh = warehouse(spark, raw_dir)
+    monthly = (wh.monthly_airbnb.join(wh.date.where(F.col("date_actual").isNotNull()), "date_id")
+               .join(wh.country, "country_id")
+               .groupBy("country_name", F.col("date_actual").alias("month_start"))
+               .agg(F.avg("occupancy").alias("avg_occupancy")))
+    return models.occupancy_forecast(monthly)
