@@ -58,11 +58,19 @@ class VersionedStore:
 
     def publish(self, name: str, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None, fmt: str = "parquet",
-                options: Mapping[str, str] | None = None) -> tuple[str, dict[str, int]]:
-        """Write every table of the set in the given order, then commit them together."""
+                options: Mapping[str, str] | None = None,
+                carry: Mapping[str, Sequence[str]] | None = None) -> tuple[str, dict[str, int]]:
+        """Write every table of the set in the given order, then commit them together.
+
+        `carry` adds already-written parts (paths of an earlier version) to a
+        table of the new version, so appending to a large table writes only
+        the new rows.
+        """
         version = new_version_id()
         counts: dict[str, int] = {}
         records = []
+        for table, paths in (carry or {}).items():
+            records += [(version, table, p, None) for p in paths]
         for table, df in tables.items():
             path = f"{self.root}/{name}/version={version}/{table}"
             counts[table] = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()), options)
@@ -84,21 +92,23 @@ class VersionedStore:
         version = self.latest_version(name)
         if version is None:
             return None
+        return {table: self.spark.read.parquet(*paths) for table, paths in self._paths(name, version).items()}
+
+    def _paths(self, name: str, version: str) -> dict[str, list[str]]:
         log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
-        rows = log.where(F.col("version") == version).select("table_name", "path").collect()
-        return {r["table_name"]: self.spark.read.parquet(r["path"]) for r in rows}
+        paths: dict[str, list[str]] = {}
+        for r in log.where(F.col("version") == version).select("table_name", "path").collect():
+            paths.setdefault(r["table_name"], []).append(r["path"])
+        return paths
 
-    def latest_paths(self, name: str) -> dict[str, str]:
-        """Paths of the tables of the newest committed version."""
+    def latest_paths(self, name: str) -> dict[str, list[str]]:
+        """Paths of every table part of the newest committed version."""
         version = self.latest_version(name)
-        if version is None:
-            return {}
-        log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
-        return {r["table_name"]: r["path"] for r in
-                log.where(F.col("version") == version).select("table_name", "path").collect()}
+        return {} if version is None else self._paths(name, version)
 
     def row_counts(self, name: str) -> DataFrame:
         """`(table_name, row_count)` of the newest committed version."""
         version = self.latest_version(name)
         log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
-        return log.where(F.col("version") == version).select("table_name", "row_count")
+        return (log.where(F.col("version") == version).groupBy("table_name")
+                .agg(F.sum("row_count").alias("row_count")))
