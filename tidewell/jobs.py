@@ -8,6 +8,8 @@ and return what they wrote, read back from there.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,23 +301,29 @@ def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- current tables
 
-def current_store(spark: SparkSession) -> VersionedStore:
-    return VersionedStore(spark, shared_root(spark) + "/current")
+def current_store(spark: SparkSession, raw_dir: str) -> VersionedStore:
+    """Current tables of one delivery feed (one raw input folder).
+
+    A current table accumulates the files of its own feed only, so feeds
+    that reuse file names never mix.
+    """
+    feed = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return VersionedStore(spark, f"{shared_root(spark)}/current/{feed}")
 
 
 def listing_latest_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge listing scrapes into the current listing table and return it."""
-    return incremental.listing_latest(current_store(spark), RawInputs(spark, raw_dir).listing_rows)
+    return incremental.listing_latest(current_store(spark, raw_dir), RawInputs(spark, raw_dir).listing_rows)
 
 
 def monthly_latest_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge monthly deliveries into the current monthly table and return it."""
-    return incremental.monthly_latest(current_store(spark), RawInputs(spark, raw_dir).monthly_rows)
+    return incremental.monthly_latest(current_store(spark, raw_dir), RawInputs(spark, raw_dir).monthly_rows)
 
 
 def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge listing scrapes into the versioned listing history and return it."""
-    return incremental.merge_history(current_store(spark), RawInputs(spark, raw_dir).listing_rows)
+    return incremental.merge_history(current_store(spark, raw_dir), RawInputs(spark, raw_dir).listing_rows)
 
 
 # --------------------------------------------------------------------------- models
