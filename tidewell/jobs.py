@@ -31,13 +31,43 @@ def _stage_one(spark: SparkSession, name: str, df: DataFrame, columns: list[str]
     return store.latest(name)[name].select(*columns)
 
 
+def derived_store(spark: SparkSession) -> VersionedStore:
+    return VersionedStore(spark, shared_root(spark) + "/derived")
+
+
 def staged(spark: SparkSession, raw_dir: str) -> Staged:
-    return Staged.from_raw(RawInputs(spark, raw_dir))
+    """The staged tables of these raw inputs, published once per input state.
+
+    The set is named by the fingerprint of the input files, so it is reused
+    until an input file changes and rebuilt (as a new set) afterwards.
+    """
+    raw = RawInputs(spark, raw_dir)
+    store = derived_store(spark)
+    name = f"staged-{raw.fingerprint()}"
+    tables = store.latest(name)
+    if tables is None:
+        fresh = Staged.from_raw(raw)
+        store.publish(name, {"listings": fresh.listings, "monthly": fresh.monthly,
+                             "tourism": fresh.tourism, "weather": fresh.weather})
+        tables = store.latest(name)
+    return Staged(tables["listings"], tables["monthly"], tables["tourism"], tables["weather"])
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The warehouse built from raw inputs, as one lazy plan."""
-    return Warehouse.build(staged(spark, raw_dir))
+    """The warehouse of these raw inputs, published once per input state.
+
+    Reports read it like the dashboard reads the published warehouse; the
+    first call after the inputs change builds and publishes it.
+    """
+    raw = RawInputs(spark, raw_dir)
+    store = derived_store(spark)
+    name = f"warehouse-{raw.fingerprint()}"
+    tables = store.latest_tables(name)
+    if tables is None:
+        built = Warehouse.build(staged(spark, raw_dir))
+        store.publish(name, built.tables(), partition_by={"monthly_airbnb": ["country_id"]})
+        tables = store.latest_tables(name)
+    return Warehouse.from_tables(tables)
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -285,7 +315,7 @@ def stage_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh: build the six tables from raw inputs and publish them together."""
-    return publish.publish_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
+    return publish.publish_warehouse(spark, Staged.from_raw(RawInputs(spark, raw_dir)), warehouse_store(spark))
 
 
 def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist a dimension, count it, and mark it for broadcast only if small.
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      known_rows: int | None = None) -> DataFrame:
+    """Mark a dimension for broadcast only if it is proven small.
 
-    The count is the proof of size; above the limit the frame is returned
-    unmarked and Spark plans a shuffled join instead.
+    The proof is its row count: `known_rows` when the count was recorded as
+    the table was written, otherwise the dimension is persisted and counted.
+    Above the limit the frame is returned unmarked and Spark plans a
+    shuffled join instead.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if known_rows is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        known_rows = df.count()
+    return F.broadcast(df) if known_rows <= max_rows else df

@@ -110,6 +110,6 @@ def refresh(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataF
 
 def read_incremental_warehouse(store: VersionedStore) -> Warehouse:
     """The newest incrementally refreshed warehouse."""
-    tables = store.latest(SET)
+    tables = store.latest_tables(SET)
     return Warehouse.from_tables({t: tables[t] for t in ("country", "date", "airbnb_listing", "weather_normals",
                                                           "tourism", "monthly_airbnb")})

@@ -131,16 +131,27 @@ def fact_monthly(staged: Staged, countries: DataFrame, dates: DataFrame) -> Data
 
 # --------------------------------------------------------------------------- the set
 
-@dataclass
 class Warehouse:
-    """The six warehouse tables."""
+    """The six warehouse tables.
+
+    Tables are given as DataFrames or as zero-argument loaders; a loader
+    runs on first access, so a report opens only the tables it joins.
+    """
 
-    country: DataFrame
-    date: DataFrame
-    airbnb_listing: DataFrame
-    weather_normals: DataFrame
-    tourism: DataFrame
-    monthly_airbnb: DataFrame
+    def __init__(self, **tables):
+        missing = set(WAREHOUSE_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing warehouse tables: {sorted(missing)}")
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = self.__dict__.get("_tables", {})
+        if name not in tables:
+            raise AttributeError(name)
+        value = tables[name]
+        if callable(value):
+            value = tables[name] = value()
+        return value
 
     @classmethod
     def build(cls, staged: Staged) -> Warehouse:
@@ -157,12 +168,21 @@ class Warehouse:
         )
 
     @classmethod
-    def from_tables(cls, tables: dict[str, DataFrame]) -> Warehouse:
-        """Wrap a published version; its small dimensions are broadcast after a size check."""
-        t = dict(tables)
-        t["country"] = checked_broadcast(t["country"])
-        t["date"] = checked_broadcast(t["date"])
-        return cls(**{name: t[name] for name in WAREHOUSE_TABLES})
+    def from_tables(cls, tables: dict) -> Warehouse:
+        """Wrap a published version (DataFrames or `PublishedTable` handles).
+
+        The small dimensions are broadcast behind their recorded row counts.
+        """
+        def load(name):
+            t = tables[name]
+            if hasattr(t, "read"):
+                df, rows = t.read(), t.rows
+            else:
+                df, rows = t, None
+            if name == "monthly_airbnb":
+                df = df.select(*MONTHLY_FACT_COLUMNS)
+            return checked_broadcast(df, known_rows=rows) if name in ("country", "date") else df
+        return cls(**{name: (lambda n=name: load(n)) for name in WAREHOUSE_TABLES})
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables in publishing order: dimensions first."""

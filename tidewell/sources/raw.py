@@ -10,9 +10,26 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("arrivals_sheet", "expenditure_sheet", "departures_sheet",
               "weather_rows", "listing_rows", "monthly_rows")
+# Delivered-file tables that grow with the data; keyed by file and line.
+FILE_TABLES = ("listing_rows", "monthly_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a file table scans as fewer partitions than cores.
+
+    A few large row groups can leave most cores idle through the cleaning
+    steps; hashing on (file, line) spreads such a small input evenly. Large
+    inputs already scan as many partitions and are left untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "source_file", "line_no")
 
 
 class RawInputs:
@@ -25,9 +42,27 @@ class RawInputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            if name in FILE_TABLES:
+                df = spread(df)
+            self._cache[name] = df
         return self._cache[name]
 
+    def fingerprint(self, names=RAW_TABLES) -> str:
+        """A digest of the input files (path, size, modification time) of the tables.
+
+        Only the file listing is read (the `binaryFile` source skips file
+        contents that are not selected). Derived tables published under this
+        digest stay valid until an input file is added, replaced or removed.
+        """
+        paths = [f"{self.folder}/{name}.parquet" for name in names]
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(paths)
+                 .select("path", "length", "modificationTime"))
+        row = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+                        F.count(F.lit(1)).alias("n")).first()
+        return f"{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}{row['n']:06d}"
+
     def available(self, name: str) -> bool:
         """True when the source exists; a missing source is not an error here."""
         try:

@@ -11,6 +11,7 @@ versions are left for retention tooling to expire.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -25,9 +26,26 @@ COMMIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("path", StringType()),
     StructField("row_count", LongType()),
+    StructField("schema", StringType()),
 ])
 
 
+class PublishedTable:
+    """One committed table: its part paths, recorded schema and row count."""
+
+    def __init__(self, spark: SparkSession, paths: list[str], schema: str | None, rows: int | None):
+        self.spark, self.paths, self.schema, self.rows = spark, paths, schema, rows
+        self._df: DataFrame | None = None
+
+    def read(self) -> DataFrame:
+        if self._df is None:
+            reader = self.spark.read
+            if self.schema:
+                reader = reader.schema(StructType.fromJson(json.loads(self.schema)))
+            self._df = reader.parquet(*self.paths)
+        return self._df
+
+
 def new_version_id() -> str:
     """A version name that sorts in creation order."""
     now = time.time()
@@ -49,6 +67,10 @@ class VersionedStore:
                     partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> int:
         """Write one table to a new path, counting rows during the write."""
         obs = Observation()
+        if partition_by:
+            # Let adaptive execution size the files of each partition value:
+            # small values are coalesced, a hot value is split.
+            df = df.hint("rebalance", *partition_by)
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         writer = writer.options(**(options or {}))
         if partition_by:
@@ -70,41 +92,62 @@ class VersionedStore:
         counts: dict[str, int] = {}
         records = []
         for table, paths in (carry or {}).items():
-            records += [(version, table, p, None) for p in paths]
+            schema = tables[table].schema.json() if table in tables else None
+            records += [(version, table, p, None, schema) for p in paths]
         for table, df in tables.items():
             path = f"{self.root}/{name}/version={version}/{table}"
             counts[table] = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()), options)
-            records.append((version, table, path, counts[table]))
+            records.append((version, table, path, counts[table], df.schema.json()))
         (self.spark.createDataFrame(records, COMMIT_SCHEMA)
              .coalesce(1).write.mode("append").json(self._commits(name)))
         return version, counts
 
-    def latest_version(self, name: str) -> str | None:
+    def _log(self, name: str) -> list:
+        """All commit records of a set (one small job), or [] if none."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name)).collect()
         except AnalysisException:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+            return []
 
-    def latest(self, name: str) -> dict[str, DataFrame] | None:
-        """The tables of the newest committed version, or None if there is none."""
-        version = self.latest_version(name)
-        if version is None:
-            return None
-        return {table: self.spark.read.parquet(*paths) for table, paths in self._paths(name, version).items()}
+    def latest_version(self, name: str) -> str | None:
+        versions = [r["version"] for r in self._log(name)]
+        return max(versions) if versions else None
 
-    def _paths(self, name: str, version: str) -> dict[str, list[str]]:
-        log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
+    def latest_paths(self, name: str) -> dict[str, list[str]]:
+        """Paths of every table part of the newest committed version."""
+        log = self._log(name)
+        if not log:
+            return {}
+        newest = max(r["version"] for r in log)
         paths: dict[str, list[str]] = {}
-        for r in log.where(F.col("version") == version).select("table_name", "path").collect():
-            paths.setdefault(r["table_name"], []).append(r["path"])
+        for r in log:
+            if r["version"] == newest:
+                paths.setdefault(r["table_name"], []).append(r["path"])
         return paths
 
-    def latest_paths(self, name: str) -> dict[str, list[str]]:
-        """Paths of every table part of the newest committed version."""
-        version = self.latest_version(name)
-        return {} if version is None else self._paths(name, version)
+    def latest_tables(self, name: str) -> dict[str, PublishedTable] | None:
+        """Handles on the tables of the newest committed version, or None.
+
+        A handle reads its table on first use, with the schema recorded at
+        commit time, so a job opens only the tables it touches.
+        """
+        log = self._log(name)
+        if not log:
+            return None
+        newest = max(r["version"] for r in log)
+        tables: dict[str, PublishedTable] = {}
+        for r in log:
+            if r["version"] == newest:
+                t = tables.setdefault(r["table_name"], PublishedTable(self.spark, [], r["schema"], 0))
+                t.paths.append(r["path"])
+                t.schema = t.schema or r["schema"]
+                t.rows = None if t.rows is None or r["row_count"] is None else t.rows + r["row_count"]
+        return tables
+
+    def latest(self, name: str) -> dict[str, DataFrame] | None:
+        """The tables of the newest committed version, or None if there is none."""
+        tables = self.latest_tables(name)
+        return None if tables is None else {t: handle.read() for t, handle in tables.items()}
 
     def row_counts(self, name: str) -> DataFrame:
         """`(table_name, row_count)` of the newest committed version."""
