@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewell.plans import analytics, audits, checks, cleaning, incremental, models, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
-from tidewell.sources.raw import RawInputs
+from tidewell.sources.raw import RAW_TABLES, RawInputs
 from tidewell.sources.store import VersionedStore
 
 
@@ -24,13 +24,37 @@ def staging_store(spark: SparkSession) -> VersionedStore:
     return VersionedStore(spark, shared_root(spark) + "/staging")
 
 
-def _stage_one(spark: SparkSession, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Publish one staged table as a new version and read it back."""
+STAGED_PARTS = {"listings_data": "listings", "monthly_airbnb_data": "monthly",
+                "tourism_data": "tourism", "weather_data": "weather"}
+
+
+def _stage_one(spark: SparkSession, raw_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Publish one staged table as the staging area's new version and read it back.
+
+    The cleaned rows of this input state are already written (immutable) in
+    the derived area, so the new version refers to those files instead of
+    writing them again.
+    """
+    derived = _derived_staged(spark, raw_dir)
     store = staging_store(spark)
-    store.publish(name, {name: df})
+    store.publish(name, {}, carry={name: derived[STAGED_PARTS[name]]})
     return store.latest(name)[name].select(*columns)
 
 
+def _derived_staged(spark: SparkSession, raw_dir: str):
+    """Handles on the staged tables of these raw inputs, cleaned once per input state."""
+    raw = RawInputs(spark, raw_dir)
+    store = derived_store(spark)
+    name = f"staged-{raw.fingerprint()}"
+    tables = store.latest_tables(name)
+    if tables is None:
+        fresh = Staged.from_raw(raw)
+        store.publish(name, {"listings": fresh.listings, "monthly": fresh.monthly,
+                             "tourism": fresh.tourism, "weather": fresh.weather})
+        tables = store.latest_tables(name)
+    return tables
+
+
 def derived_store(spark: SparkSession) -> VersionedStore:
     return VersionedStore(spark, shared_root(spark) + "/derived")
 
@@ -41,16 +65,8 @@ def staged(spark: SparkSession, raw_dir: str) -> Staged:
     The set is named by the fingerprint of the input files, so it is reused
     until an input file changes and rebuilt (as a new set) afterwards.
     """
-    raw = RawInputs(spark, raw_dir)
-    store = derived_store(spark)
-    name = f"staged-{raw.fingerprint()}"
-    tables = store.latest(name)
-    if tables is None:
-        fresh = Staged.from_raw(raw)
-        store.publish(name, {"listings": fresh.listings, "monthly": fresh.monthly,
-                             "tourism": fresh.tourism, "weather": fresh.weather})
-        tables = store.latest(name)
-    return Staged(tables["listings"], tables["monthly"], tables["tourism"], tables["weather"])
+    t = _derived_staged(spark, raw_dir)
+    return Staged(t["listings"].read(), t["monthly"].read(), t["tourism"].read(), t["weather"].read())
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -86,21 +102,17 @@ def clean_departures(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def clean_tourism(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the tourism table (with partner sheet positions) and return it."""
-    raw = RawInputs(spark, raw_dir)
-    rows = cleaning.clean_tourism_rows(raw.arrivals_sheet, raw.expenditure_sheet, raw.departures_sheet)
-    return _stage_one(spark, "tourism_data", rows, cleaning.TOURISM_COLUMNS)
+    return _stage_one(spark, raw_dir, "tourism_data", cleaning.TOURISM_COLUMNS)
 
 
 def clean_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the weather table (with the original spelling) and return it."""
-    rows = cleaning.clean_weather_rows(RawInputs(spark, raw_dir).weather_rows)
-    return _stage_one(spark, "weather_data", rows, cleaning.WEATHER_COLUMNS)
+    return _stage_one(spark, raw_dir, "weather_data", cleaning.WEATHER_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the listings table and return it."""
-    rows = cleaning.clean_listings(RawInputs(spark, raw_dir).listing_rows)
-    return _stage_one(spark, "listings_data", rows, cleaning.LISTING_COLUMNS)
+    return _stage_one(spark, raw_dir, "listings_data", cleaning.LISTING_COLUMNS)
 
 
 def clean_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -109,10 +121,7 @@ def clean_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def reconcile_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the reconciled monthly table and return it."""
-    raw = RawInputs(spark, raw_dir)
-    rows = cleaning.reconcile_monthly(cleaning.clean_monthly(raw.monthly_rows),
-                                      cleaning.clean_listings(raw.listing_rows))
-    return _stage_one(spark, "monthly_airbnb_data", rows, cleaning.MONTHLY_COLUMNS)
+    return _stage_one(spark, raw_dir, "monthly_airbnb_data", cleaning.MONTHLY_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -309,13 +318,27 @@ def export_store(spark: SparkSession) -> VersionedStore:
 
 
 def stage_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publish the four staged tables; report status and rows per table."""
-    return publish.stage_sources(spark, RawInputs(spark, raw_dir), staging_store(spark))
+    """Publish the four staged tables; report status and rows per table.
+
+    When every source is present the cleaned tables of this input state are
+    published by reference; otherwise each available table is cleaned and
+    written, and a table with a missing source is reported 'missing'.
+    """
+    raw = RawInputs(spark, raw_dir)
+    if not all(raw.available(t) for t in RAW_TABLES):
+        return publish.stage_sources(spark, raw, staging_store(spark))
+    derived = _derived_staged(spark, raw_dir)
+    store = staging_store(spark)
+    rows = []
+    for name, part in STAGED_PARTS.items():
+        _, counts = store.publish(name, {}, carry={name: derived[part]})
+        rows.append((name, "loaded", counts[name]))
+    return spark.createDataFrame(rows, publish.STATUS_SCHEMA)
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full refresh: build the six tables from raw inputs and publish them together."""
-    return publish.publish_warehouse(spark, Staged.from_raw(RawInputs(spark, raw_dir)), warehouse_store(spark))
+    """Full refresh: build the six tables from the staged tables and publish them together."""
+    return publish.publish_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
 
 
 def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
