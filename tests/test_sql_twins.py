@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidewell import jobs
-from tidewell.plans import analytics_sql, cleaning_sql, reports_sql, warehouse_sql
+from tidewell.plans import analytics_sql, audits_sql, cleaning_sql, reports_sql, warehouse_sql
 
 from tests.helpers import duck, same_rows
 
@@ -42,6 +42,22 @@ TWINS = {
     "expenditure_per_arrival": analytics_sql.EXPENDITURE_PER_ARRIVAL_SQL,
     "implied_fx_rates": analytics_sql.IMPLIED_FX_RATES_SQL,
     "weather_by_country": analytics_sql.WEATHER_BY_COUNTRY_SQL,
+    "duplicate_lines_report": audits_sql.DUPLICATE_LINES_REPORT_SQL,
+    "restated_months_report": audits_sql.RESTATED_MONTHS_REPORT_SQL,
+    "orphan_monthly_listings": audits_sql.ORPHAN_MONTHLY_LISTINGS_SQL,
+    "country_spelling_variants": audits_sql.COUNTRY_SPELLING_VARIANTS_SQL,
+    "file_inventory": audits_sql.FILE_INVENTORY_SQL,
+    "monthly_quality_rules": audits_sql.MONTHLY_QUALITY_RULES_SQL,
+    "late_monthly_arrivals": audits_sql.LATE_MONTHLY_ARRIVALS_SQL,
+    "weather_coverage": audits_sql.WEATHER_COVERAGE_SQL,
+    "tourism_sheet_issues": audits_sql.TOURISM_SHEET_ISSUES_SQL,
+    "check_not_null": audits_sql.CHECK_NOT_NULL_SQL,
+    "check_foreign_keys": audits_sql.CHECK_FOREIGN_KEYS_SQL,
+    "check_unique": audits_sql.CHECK_UNIQUE_SQL,
+    "conform_types": audits_sql.CONFORM_TYPES_SQL,
+    "listing_latest_upsert": audits_sql.LISTING_LATEST_UPSERT_SQL,
+    "monthly_latest_upsert": audits_sql.MONTHLY_LATEST_UPSERT_SQL,
+    "listing_history": audits_sql.LISTING_HISTORY_SQL,
 }
 
 
