@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.sources.store import path_exists
+
 RAW_TABLES = ("arrivals_sheet", "expenditure_sheet", "departures_sheet",
               "weather_rows", "listing_rows", "monthly_rows")
 # Delivered-file tables that grow with the data; keyed by file and line.
@@ -65,6 +67,8 @@ class RawInputs:
 
     def available(self, name: str) -> bool:
         """True when the source exists; a missing source is not an error here."""
+        if not path_exists(self.spark, f"{self.folder}/{name}.parquet"):
+            return False
         try:
             self.table(name)
             return True

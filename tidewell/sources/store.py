@@ -30,6 +30,13 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the path's Hadoop file system."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
 class PublishedTable:
     """One committed table: its part paths, recorded schema and row count."""
 
@@ -113,6 +120,8 @@ class VersionedStore:
 
     def _log(self, name: str) -> list:
         """All commit records of a set (one small job), or [] if none."""
+        if not path_exists(self.spark, self._commits(name)):
+            return []
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name)).collect()
         except AnalysisException:
