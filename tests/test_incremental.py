@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tidewell.plans import audits, incremental
 from tidewell.sources.raw import RawInputs
@@ -79,3 +81,30 @@ def test_history_matches_brute_force_and_reruns_unchanged(spark, small_dir):
                   + tuple(getattr(r, c) for c in STATE)) for r in hist.collect())
     cand = audits.listing_candidates(rows).toPandas()
     assert got == brute_history(cand)
+
+
+def test_history_of_a_hot_listing_spanning_partitions(spark):
+    # Made-up scrapes: listing 7 has 3,000 of them, with runs of repeated states.
+    base = datetime.datetime(2024, 1, 1)
+    rows = []
+    for i in range(3000):
+        rating = float((i // 7) % 3)
+        rows.append((7, "n", "c", "t", "lt", "rt", "USD", 1, 1, "Flexible", rating, None, None,
+                     base + datetime.timedelta(hours=i), f"f{i % 5}.csv", i))
+    for j in range(40):
+        rows.append((100 + j, "n", "c", "t", "lt", "rt", "USD", 1, 1, "Flexible", 4.0, None, None,
+                     base, "g.csv", j))
+    schema = ("listing_id bigint, listing_name string, country string, city string, listing_type string, "
+              "room_type string, currency string, guests int, bedrooms int, cancellation_policy string, "
+              "rating_overall double, ttm_revenue double, ttm_avg_rate double, file_mtime timestamp, "
+              "source_file string, line_no bigint")
+    cand = spark.createDataFrame(rows, schema)
+    spans = (cand.repartitionByRange(8, "listing_id", "file_mtime").where("listing_id = 7")
+             .select(F.spark_partition_id()).distinct().count())
+    assert spans > 1
+    hist = incremental.listing_versions(cand)
+    got = sorted(((r.listing_id, r.version, pd.Timestamp(r.valid_from),
+                   None if r.valid_to is None else pd.Timestamp(r.valid_to), r.is_current)
+                  + tuple(getattr(r, c) for c in STATE)) for r in hist.collect())
+    assert got == brute_history(cand.toPandas())
+    assert len([g for g in got if g[0] == 7]) == len(range(0, 3000, 7))

@@ -98,23 +98,53 @@ def monthly_latest(store: VersionedStore, monthly_rows: DataFrame) -> DataFrame:
 
 def listing_versions(candidates: DataFrame) -> DataFrame:
     """Versions of each listing: a candidate opens a version when its state
-    differs from the previous candidate's (null equals null)."""
-    w = Window.partitionBy("listing_id").orderBy(*DELIVERY_ORDER)
+    differs from the previous candidate's (null equals null).
+
+    The candidates are range-partitioned on (listing, delivery order), so a
+    listing with very many scrapes is split over several partitions
+    ("chunks") instead of landing in one task. Version starts are found
+    within each chunk, the border between consecutive chunks of a listing
+    is checked through a small per-chunk summary, and version numbers are
+    the per-chunk counts of starts carried forward. The end of a version
+    comes from a join on (listing, version + 1), which has unique keys.
+    """
+    spark = candidates.sparkSession
+    chunks_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                        spark.sparkContext.defaultParallelism)
     state = F.struct(*[F.col(c) for c in LISTING_STATE])
-    prev = F.lag(state).over(w)
-    flagged = candidates.withColumn("_new", (prev.isNull() | ~state.eqNullSafe(prev)).cast("int"))
-    numbered = flagged.withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ranged = (candidates.repartitionByRange(chunks_wanted, "listing_id", *DELIVERY_ORDER)
+              .withColumn("_chunk", F.spark_partition_id())
+              .withColumn("_state", state))
+    in_chunk = Window.partitionBy("listing_id", "_chunk").orderBy(*DELIVERY_ORDER)
+    rows = ranged.withColumn("_prev", F.lag("_state").over(in_chunk))
+
+    per_chunk = Window.partitionBy("listing_id").orderBy("_chunk")
+    borders = (rows.groupBy("listing_id", "_chunk")
+               .agg(F.max(F.struct(*[F.col(c) for c in DELIVERY_ORDER], F.col("_state"))).alias("_last"))
+               .withColumn("_before", F.lag(F.col("_last")["_state"]).over(per_chunk))
+               .select("listing_id", "_chunk", "_before"))
+    first_in_chunk = F.col("_prev").isNull()
+    opens = F.when(first_in_chunk, F.col("_before").isNull() | ~F.col("_state").eqNullSafe(F.col("_before"))) \
+             .otherwise(~F.col("_state").eqNullSafe(F.col("_prev")))
+    flagged = rows.join(borders, ["listing_id", "_chunk"]).withColumn("_new", opens.cast("int"))
+
+    offsets = (flagged.groupBy("listing_id", "_chunk").agg(F.sum("_new").alias("_starts"))
+               .withColumn("_offset", F.coalesce(F.sum("_starts").over(
+                   per_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("listing_id", "_chunk", "_offset"))
+    numbered = (flagged.join(offsets, ["listing_id", "_chunk"])
+                .withColumn("version", (F.col("_offset") + F.sum("_new").over(
+                    in_chunk.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
+
     first = numbered.groupBy("listing_id", "version").agg(
         F.min(F.struct(*[F.col(c) for c in DELIVERY_ORDER], *[F.col(c) for c in LISTING_STATE])).alias("_v"))
-    wv = Window.partitionBy("listing_id").orderBy("version")
-    valid_from = F.col("_v.file_mtime")
-    out = first.select("listing_id", F.col("version").cast("int").alias("version"),
-                       valid_from.alias("valid_from"), *[F.col(f"_v.{c}").alias(c) for c in LISTING_STATE])
-    return out.select(
-        "listing_id", "version", "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.lead("version").over(wv).isNull().alias("is_current"),
-        *LISTING_STATE)
+    versions = first.select("listing_id", "version", F.col("_v.file_mtime").alias("valid_from"),
+                            *[F.col(f"_v.{c}").alias(c) for c in LISTING_STATE])
+    following = versions.select("listing_id", (F.col("version") - 1).alias("version"),
+                                F.col("valid_from").alias("valid_to"))
+    return (versions.join(following, ["listing_id", "version"], "left")
+            .select("listing_id", "version", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), *LISTING_STATE))
 
 
 HISTORY_COLUMNS = ["listing_id", "version", "valid_from", "valid_to", "is_current"] + LISTING_STATE
