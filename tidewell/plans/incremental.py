@@ -10,6 +10,7 @@ a merge after a failure cannot change the result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,11 +43,23 @@ def merge_latest(current: DataFrame | None, candidates: DataFrame, keys: Sequenc
     return latest_per_key(rows, keys, DELIVERY_ORDER, keep)
 
 
+PART = "_part"
+SAFE_PART_VALUE = re.compile(r"^[0-9A-Za-z_.-]+$")
+
+
 class CurrentTable:
-    """A keyed current table in a `VersionedStore`, with its applied-file list."""
+    """A keyed current table in a `VersionedStore`, with its applied-file list.
 
-    def __init__(self, store: VersionedStore, name: str, keys: Sequence[str], columns: Sequence[str]):
+    With `part_by` (a column every key determines, such as the data month)
+    the table is stored one folder per value, and a merge reads and rewrites
+    only the values that new rows touch; the other folders are carried into
+    the new version unchanged.
+    """
+
+    def __init__(self, store: VersionedStore, name: str, keys: Sequence[str], columns: Sequence[str],
+                 part_by: str | None = None):
         self.store, self.name, self.keys, self.columns = store, name, list(keys), list(columns)
+        self.part_by = part_by
 
     def current(self) -> tuple[DataFrame | None, DataFrame | None]:
         tables = self.store.latest(self.name)
@@ -59,16 +72,37 @@ class CurrentTable:
 
         With no new file nothing is written and the current version is returned.
         """
-        rows, files = self.current()
+        handles = self.store.latest_tables(self.name)
+        files = handles["files"].read() if handles else None
         fresh = new_files(raw_rows, files)
         fresh_files = fresh.select("source_file").distinct()
         if fresh_files.isEmpty():
             return self.read()
-        merged = merge_latest(rows, to_candidates(fresh), self.keys, self.columns)
-        all_files = fresh_files if files is None else files.unionByName(fresh_files)
-        self.store.publish(self.name, {"rows": merged, "files": all_files})
+        self.apply(handles, to_candidates(fresh), fresh_files)
         return self.read()
 
+    def apply(self, handles, candidates: DataFrame, fresh_files: DataFrame) -> None:
+        """Merge candidates of newly applied files and publish the new version."""
+        carry = {"files": handles["files"]} if handles else {}
+        if self.part_by is None:
+            previous = handles["rows"].read() if handles else None
+            merged = merge_latest(previous, candidates, self.keys, self.columns)
+            self.store.publish(self.name, {"rows": merged, "files": fresh_files}, carry=carry)
+            return
+        touched = sorted(r[0] for r in candidates.select(self.part_by).distinct().collect())
+        if not all(v is not None and SAFE_PART_VALUE.match(str(v)) for v in touched):
+            raise ValueError(f"{self.part_by} values must be plain path-safe text")
+        old_parts = handles["rows"].paths if handles else []
+        value_of = {p: p.rsplit(f"{PART}=", 1)[-1] for p in old_parts}
+        kept = [p for p in old_parts if value_of[p] not in set(map(str, touched))]
+        redo = [p for p in old_parts if value_of[p] in set(map(str, touched))]
+        previous = self.store.spark.read.schema(handles["rows"].read().schema).parquet(*redo) if redo else None
+        merged = merge_latest(previous, candidates, self.keys, self.columns).withColumn(PART, F.col(self.part_by))
+        if kept:
+            carry["rows"] = kept
+        self.store.publish(self.name, {"rows": merged, "files": fresh_files}, carry=carry,
+                           partition_by={"rows": [PART]}, parts={"rows": [f"{PART}={v}" for v in touched]})
+
     def read(self) -> DataFrame:
         rows, _ = self.current()
         return rows.select(*self.columns, "file_mtime")
@@ -90,7 +124,8 @@ def listing_latest(store: VersionedStore, listing_rows: DataFrame) -> DataFrame:
 
 def monthly_latest(store: VersionedStore, monthly_rows: DataFrame) -> DataFrame:
     """Upsert monthly deliveries into the current monthly table (one row per listing and month)."""
-    table = CurrentTable(store, "current_monthly", ["listing_id", "month"], MONTHLY_CURRENT_COLUMNS)
+    table = CurrentTable(store, "current_monthly", ["listing_id", "month"], MONTHLY_CURRENT_COLUMNS,
+                         part_by="month")
     return table.merge(monthly_rows, monthly_candidates)
 
 

@@ -88,32 +88,39 @@ class VersionedStore:
     def publish(self, name: str, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None, fmt: str = "parquet",
                 options: Mapping[str, str] | None = None,
-                carry: Mapping[str, Sequence[str] | PublishedTable] | None = None) -> tuple[str, dict[str, int]]:
+                carry: Mapping[str, Sequence[str] | PublishedTable] | None = None,
+                parts: Mapping[str, Sequence[str]] | None = None) -> tuple[str, dict[str, int]]:
         """Write every table of the set in the given order, then commit them together.
 
         `carry` adds already-written, immutable parts (paths, or a table of an
         earlier version) to a table of the new version: appending to a large
         table writes only the new rows, and re-publishing unchanged data
-        writes nothing.
+        writes nothing. `parts` records a partitioned table by its partition
+        folders (relative paths) rather than by its root, so a later version
+        can carry some partitions and replace others.
         """
         version = new_version_id()
         counts: dict[str, int] = {}
         records = []
-        for table, parts in (carry or {}).items():
-            if isinstance(parts, PublishedTable):
-                schema, paths, rows = parts.schema, parts.paths, parts.rows
+        for table, carried in (carry or {}).items():
+            if isinstance(carried, PublishedTable):
+                schema, paths, rows = carried.schema, carried.paths, carried.rows
                 if rows is not None:
                     counts[table] = rows
             else:
                 schema = tables[table].schema.json() if table in tables else None
-                paths, rows = parts, None
+                paths, rows = carried, None
             records += [(version, table, p, rows if i == 0 else (None if rows is None else 0), schema)
                         for i, p in enumerate(paths)]
         for table, df in tables.items():
             path = f"{self.root}/{name}/version={version}/{table}"
             written = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()), options)
             counts[table] = counts.get(table, 0) + written
-            records.append((version, table, path, written, df.schema.json()))
+            subs = (parts or {}).get(table)
+            if subs is None:
+                records.append((version, table, path, written, df.schema.json()))
+            else:
+                records += [(version, table, f"{path}/{sub}", None, df.schema.json()) for sub in subs]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA)
              .coalesce(1).write.mode("append").json(self._commits(name)))
         return version, counts

@@ -54,22 +54,23 @@ def stream_bad_lines(batch: DataFrame) -> DataFrame:
 
 
 def apply_batch(store: VersionedStore, batch: DataFrame) -> None:
-    """Upsert one micro-batch into the current table and quarantine its bad lines."""
+    """Upsert one micro-batch into the current table and quarantine its bad lines.
+
+    Files the table has already applied are skipped, so a replayed batch
+    changes nothing; only the data months the batch touches are rewritten.
+    """
     current = incremental.CurrentTable(store, CURRENT_TABLE, ["listing_id", "month"],
-                                       incremental.MONTHLY_CURRENT_COLUMNS)
-    rows, files = current.current()
+                                       incremental.MONTHLY_CURRENT_COLUMNS, part_by="month")
+    handles = store.latest_tables(CURRENT_TABLE)
+    files = handles["files"].read() if handles else None
     fresh = incremental.new_files(batch, files)
     fresh_files = fresh.select("source_file").distinct()
     if fresh_files.isEmpty():
         return
-    merged = incremental.merge_latest(rows, incremental.monthly_candidates(fresh), current.keys, current.columns)
-    quarantined = stream_bad_lines(fresh)
-    previous = store.latest(QUARANTINE_TABLE)
-    if previous is not None:
-        quarantined = previous[QUARANTINE_TABLE].unionByName(quarantined)
-    all_files = fresh_files if files is None else files.unionByName(fresh_files)
-    store.publish(QUARANTINE_TABLE, {QUARANTINE_TABLE: quarantined})
-    store.publish(CURRENT_TABLE, {"rows": merged, "files": all_files})
+    quarantine = store.latest_tables(QUARANTINE_TABLE)
+    carry = {QUARANTINE_TABLE: quarantine[QUARANTINE_TABLE]} if quarantine else {}
+    store.publish(QUARANTINE_TABLE, {QUARANTINE_TABLE: stream_bad_lines(fresh)}, carry=carry)
+    current.apply(handles, incremental.monthly_candidates(fresh), fresh_files)
 
 
 def monthly_stream(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
