@@ -58,6 +58,8 @@ TWINS = {
     "listing_latest_upsert": audits_sql.LISTING_LATEST_UPSERT_SQL,
     "monthly_latest_upsert": audits_sql.MONTHLY_LATEST_UPSERT_SQL,
     "listing_history": audits_sql.LISTING_HISTORY_SQL,
+    "listing_month_gaps": analytics_sql.LISTING_MONTH_GAPS_SQL,
+    "occupancy_by_city": analytics_sql.OCCUPANCY_BY_CITY_SQL,
 }
 
 

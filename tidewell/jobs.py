@@ -397,3 +397,15 @@ def occupancy_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
                .groupBy("country_name", F.col("date_actual").alias("month_start"))
                .agg(F.avg("occupancy").alias("avg_occupancy")))
     return models.occupancy_forecast(monthly)
+
+
+# --------------------------------------------------------------------------- further views
+
+def listing_month_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Listings whose monthly deliveries skip calendar months."""
+    return analytics.listing_month_gaps(cleaning.clean_monthly(RawInputs(spark, raw_dir).monthly_rows))
+
+
+def occupancy_by_city(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Occupancy by country, city and month of year, with subtotals."""
+    return analytics.occupancy_by_city(staged(spark, raw_dir).monthly)

@@ -168,3 +168,31 @@ def approx_occupancy_quantiles(monthly: DataFrame) -> DataFrame:
     agg = (monthly.where(F.col("occupancy").isNotNull()).groupBy("country")
            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q")))
     return agg.select("country", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def listing_month_gaps(monthly: DataFrame) -> DataFrame:
+    """Listings whose delivered months leave calendar months out.
+
+    Over kept monthly lines with a valid month, per listing: the first and
+    last month, the distinct months present and how many calendar months
+    between them are missing. Only listings with a gap are returned.
+    """
+    rows = _dated_staged(monthly).select("listing_id", F.col("date").alias("month"))
+    agg = rows.groupBy("listing_id").agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+                                         F.count_distinct("month").alias("months_present"))
+    span = F.months_between(F.to_date(F.concat("last_month", F.lit("-01"))),
+                            F.to_date(F.concat("first_month", F.lit("-01")))).cast("long") + 1
+    return (agg.withColumn("months_missing", span - F.col("months_present"))
+            .where(F.col("months_missing") > 0))
+
+
+def occupancy_by_city(monthly: DataFrame) -> DataFrame:
+    """Mean occupancy and active listings by country, city and month of year,
+    with city and country subtotals and a total."""
+    rows = _dated_staged(monthly).select("country", "city", F.substring("date", 6, 2).alias("month"),
+                                         "occupancy", "listing_id")
+    return labelled_rollup(
+        rows, [RollupKey("country", "ALL COUNTRIES"), RollupKey("city", "ALL CITIES"),
+               RollupKey("month", "ALL MONTHS")],
+        [round_half_up(F.avg("occupancy"), 2).alias("avg_occupancy"),
+         F.count_distinct("listing_id").alias("active_listings")])

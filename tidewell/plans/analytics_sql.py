@@ -103,3 +103,22 @@ SELECT {_label('country_name', 'ALL COUNTRIES')}, {_label('month', 'ALL MONTHS')
        {_r('avg(hours_of_sunshine)', 2)} AS hours_of_sunshine
 FROM rows GROUP BY ROLLUP (country_name, month)
 """
+
+LISTING_MONTH_GAPS_SQL = WAREHOUSE_CTES + f"""
+, months AS (SELECT listing_id, date AS month FROM clean_monthly_rows
+             WHERE regexp_full_match(date, '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+agg AS (SELECT listing_id, min(month) AS first_month, max(month) AS last_month,
+               count(DISTINCT month) AS months_present FROM months GROUP BY listing_id)
+SELECT *, date_diff('month', CAST(first_month || '-01' AS DATE), CAST(last_month || '-01' AS DATE)) + 1
+          - months_present AS months_missing
+FROM agg
+WHERE date_diff('month', CAST(first_month || '-01' AS DATE), CAST(last_month || '-01' AS DATE)) + 1
+      - months_present > 0
+"""
+
+OCCUPANCY_BY_CITY_SQL = WAREHOUSE_CTES + ", " + _DATED_STAGED + f"""
+, rows AS (SELECT country, city, substr(date, 6, 2) AS month, occupancy, listing_id FROM ds)
+SELECT {_label('country', 'ALL COUNTRIES')}, {_label('city', 'ALL CITIES')}, {_label('month', 'ALL MONTHS')},
+       {_r('avg(occupancy)', 2)} AS avg_occupancy, count(DISTINCT listing_id) AS active_listings
+FROM rows GROUP BY ROLLUP (country, city, month)
+"""
