@@ -28,8 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     inputs already scan as many partitions and are left untouched, so no
     shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if scanned >= cores:
         return df
     return df.repartition(cores, "source_file", "line_no")
 
