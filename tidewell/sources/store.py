@@ -61,7 +61,8 @@ def new_version_id() -> str:
 
 
 class VersionedStore:
-    """Table sets under `root/<set>/version=<id>/<table>` plus `root/<set>/_commits`."""
+    """Table sets under `root/<set>/version=<id>/<table>`, committed in
+    `root/<set>/_commits/version=<id>`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -122,21 +123,42 @@ class VersionedStore:
             else:
                 records += [(version, table, f"{path}/{sub}", None, df.schema.json()) for sub in subs]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA)
-             .coalesce(1).write.mode("append").json(self._commits(name)))
+             .coalesce(1).write.mode("errorifexists").json(f"{self._commits(name)}/version={version}"))
         return version, counts
 
+    def committed_versions(self, name: str) -> list[str]:
+        """Versions whose commit record was completely written, oldest first.
+
+        Each commit is its own folder, so finding the newest one lists
+        folder names instead of reading every record ever written.
+        """
+        folder = self._commits(name)
+        if not path_exists(self.spark, folder):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        versions = []
+        for status in fs.listStatus(root):
+            leaf = status.getPath().getName()
+            if status.isDirectory() and leaf.startswith("version=") and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(leaf[len("version="):])
+        return sorted(versions)
+
     def _log(self, name: str) -> list:
-        """All commit records of a set (one small job), or [] if none."""
-        if not path_exists(self.spark, self._commits(name)):
+        """Commit records of the newest committed version, or [] if none."""
+        versions = self.committed_versions(name)
+        if not versions:
             return []
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name)).collect()
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits(name)}/version={versions[-1]}").collect()
         except AnalysisException:
             return []
 
     def latest_version(self, name: str) -> str | None:
-        versions = [r["version"] for r in self._log(name)]
-        return max(versions) if versions else None
+        versions = self.committed_versions(name)
+        return versions[-1] if versions else None
 
     def latest_paths(self, name: str) -> dict[str, list[str]]:
         """Paths of every table part of the newest committed version."""
@@ -176,7 +198,5 @@ class VersionedStore:
 
     def row_counts(self, name: str) -> DataFrame:
         """`(table_name, row_count)` of the newest committed version."""
-        version = self.latest_version(name)
-        log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
-        return (log.where(F.col("version") == version).groupBy("table_name")
-                .agg(F.sum("row_count").alias("row_count")))
+        log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits(name)}/version={self.latest_version(name)}")
+        return log.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
