@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidewell import jobs
-from tidewell.plans import analytics_sql, audits_sql, cleaning_sql, reports_sql, warehouse_sql
+from tidewell.plans import analytics_sql, audits_sql, cleaning_sql, publish_sql, reports_sql, warehouse_sql
 
 from tests.helpers import duck, same_rows
 
@@ -60,6 +60,10 @@ TWINS = {
     "listing_history": audits_sql.LISTING_HISTORY_SQL,
     "listing_month_gaps": analytics_sql.LISTING_MONTH_GAPS_SQL,
     "occupancy_by_city": analytics_sql.OCCUPANCY_BY_CITY_SQL,
+    "stage_sources": publish_sql.STAGE_SOURCES_SQL,
+    "build_warehouse": publish_sql.BUILD_WAREHOUSE_SQL,
+    "export_reports_json": publish_sql.EXPORT_REPORTS_JSON_SQL,
+    "refresh_end_to_end": publish_sql.REFRESH_END_TO_END_SQL,
 }
 
 
