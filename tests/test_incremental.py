@@ -73,9 +73,9 @@ def test_history_matches_brute_force_and_reruns_unchanged(spark, small_dir):
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     incremental.merge_history(s, rows.where(rows.source_file.isin(set(files[1::2]))))
     hist = incremental.merge_history(s, rows)
-    version = s.latest_version("listing_history")
+    version = s.latest_version(incremental.HISTORY_SET)
     incremental.merge_history(s, rows)
-    assert s.latest_version("listing_history") == version
+    assert s.latest_version(incremental.HISTORY_SET) == version
     got = sorted(((r.listing_id, r.version, pd.Timestamp(r.valid_from),
                    None if r.valid_to is None else pd.Timestamp(r.valid_to), r.is_current)
                   + tuple(getattr(r, c) for c in STATE)) for r in hist.collect())

@@ -67,11 +67,26 @@ TWINS = {
 }
 
 
+ODD_ROWS = ["clean_arrivals", "clean_weather", "clean_listings", "reconcile_monthly", "quarantine_bad_lines",
+            "fact_tourism", "fact_monthly", "occupancy_by_country", "occupancy_by_rating", "tourism_rollup",
+            "restated_months_report", "check_unique", "listing_history", "monthly_latest_upsert"]
+
+
 @pytest.fixture(scope="module")
 def con(small_dir):
     return duck(small_dir)
 
 
+@pytest.mark.parametrize("name", ODD_ROWS)
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = f"{data_root}/odd"
+    rel = duck(folder).execute(TWINS[name])
+    expected = rel.fetchall()
+    ok, why = same_rows(expected, getattr(jobs, name)(spark, folder).collect())
+    assert ok, why
+
+
 @pytest.mark.parametrize("name", sorted(TWINS))
 def test_job_matches_sql(spark, small_dir, con, name):
     rel = con.execute(TWINS[name])

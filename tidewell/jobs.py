@@ -82,6 +82,7 @@ def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     if tables is None:
         built = Warehouse.build(staged(spark, raw_dir))
         store.publish(name, built.tables(), partition_by={"monthly_airbnb": ["country_id"]})
+        built.release()
         tables = store.latest_tables(name)
     return Warehouse.from_tables(tables)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import latest_per_key
 from tidewell.plans import audits, cleaning
+from tidewell.session import shared_root
 from tidewell.sources.store import VersionedStore
 
 DELIVERY_ORDER = ["file_mtime", "source_file", "line_no"]
@@ -144,12 +145,17 @@ def listing_versions(candidates: DataFrame) -> DataFrame:
     comes from a join on (listing, version + 1), which has unique keys.
     """
     spark = candidates.sparkSession
+    shared_root(spark)
     chunks_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                         spark.sparkContext.defaultParallelism)
     state = F.struct(*[F.col(c) for c in LISTING_STATE])
+    # The chunk of a row is where range partitioning put it; the range bounds
+    # come from a sample, so the assignment is written once (a reliable
+    # checkpoint in the shared folder) and every later step reads the same one.
     ranged = (candidates.repartitionByRange(chunks_wanted, "listing_id", *DELIVERY_ORDER)
               .withColumn("_chunk", F.spark_partition_id())
-              .withColumn("_state", state))
+              .withColumn("_state", state)
+              .checkpoint(eager=True))
     in_chunk = Window.partitionBy("listing_id", "_chunk").orderBy(*DELIVERY_ORDER)
     rows = ranged.withColumn("_prev", F.lag("_state").over(in_chunk))
 
@@ -182,6 +188,7 @@ def listing_versions(candidates: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current"), *LISTING_STATE))
 
 
+HISTORY_SET = "listing_versions"
 HISTORY_COLUMNS = ["listing_id", "version", "valid_from", "valid_to", "is_current"] + LISTING_STATE
 
 
@@ -192,7 +199,7 @@ def merge_history(store: VersionedStore, listing_rows: DataFrame) -> DataFrame:
     listings touched by new files are re-derived, from their full log, so
     a late file that falls between earlier scrapes still lands in order.
     """
-    name = "listing_history"
+    name = HISTORY_SET
     tables = store.latest(name)
     files = tables["files"] if tables else None
     fresh = new_files(listing_rows, files)

@@ -187,3 +187,10 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         """Tables in publishing order: dimensions first."""
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
+
+    def release(self) -> None:
+        """Drop the cached copies of dimensions persisted for their size check."""
+        for name in ("country", "date"):
+            value = self._tables.get(name)
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
