@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions import rating_band, round_half_up, two_digit_month, valid_year_month
+from tidewell.functions import month_start, rating_band, round_half_up, two_digit_month, valid_year_month
 from tidewell.operators import RollupKey, labelled_rollup
 from tidewell.plans.warehouse import Warehouse
 
@@ -180,8 +180,7 @@ def listing_month_gaps(monthly: DataFrame) -> DataFrame:
     rows = _dated_staged(monthly).select("listing_id", F.col("date").alias("month"))
     agg = rows.groupBy("listing_id").agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
                                          F.count_distinct("month").alias("months_present"))
-    span = F.months_between(F.to_date(F.concat("last_month", F.lit("-01"))),
-                            F.to_date(F.concat("first_month", F.lit("-01")))).cast("long") + 1
+    span = F.months_between(month_start(F.col("last_month")), month_start(F.col("first_month"))).cast("long") + 1
     return (agg.withColumn("months_missing", span - F.col("months_present"))
             .where(F.col("months_missing") > 0))
 

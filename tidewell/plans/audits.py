@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions import MONTH_ABBREVIATIONS, file_city, file_country, read_number, valid_year_month, year_month
+from tidewell.functions import (MONTH_ABBREVIATIONS, file_city, file_country, month_start, read_number,
+                                valid_year_month, year_month)
 from tidewell.operators import forward_fill, latest_per_key, unpivot_columns, year_columns
 from tidewell.plans import cleaning
 
@@ -109,8 +110,7 @@ def monthly_quality_rules(monthly_rows: DataFrame) -> DataFrame:
     """One row per (line, broken rule) for monthly figures that cannot be right."""
     ym = year_month(F.col("date"))
     rows = distinct_lines(monthly_rows).where(F.col("surplus").isNull() & valid_year_month(ym))
-    start = F.to_date(F.concat(ym, F.lit("-01")))
-    days = F.dayofmonth(F.last_day(start))
+    days = F.dayofmonth(F.last_day(month_start(ym)))
     vac, res = F.col("vacant_days"), F.col("reserved_days")
     occ = F.col("occupancy")
     rules = [
@@ -132,7 +132,7 @@ def late_monthly_arrivals(monthly_rows: DataFrame, late_after_days: int = LATE_A
     """
     ym = year_month(F.col("date"))
     rows = distinct_lines(monthly_rows).where(valid_year_month(ym))
-    next_month = F.add_months(F.to_date(F.concat(ym, F.lit("-01"))), 1)
+    next_month = F.add_months(month_start(ym), 1)
     delivered = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("file_mtime")) / 86400).cast("int"))
     delay = F.datediff(delivered, next_month)
     return (rows.select(ym.alias("month"), delay.alias("delay_days"))
