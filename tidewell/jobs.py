@@ -21,9 +21,15 @@ from tidewell.sources.store import VersionedStore
 
 
 def staging_store(spark: SparkSession) -> VersionedStore:
+    """The staging area: one set per staged table, each publish a new version."""
     return VersionedStore(spark, shared_root(spark) + "/staging")
 
 
+def derived_store(spark: SparkSession) -> VersionedStore:
+    """Staged tables and warehouses derived once per state of the raw inputs."""
+    return VersionedStore(spark, shared_root(spark) + "/derived")
+
+
 STAGED_PARTS = {"listings_data": "listings", "monthly_airbnb_data": "monthly",
                 "tourism_data": "tourism", "weather_data": "weather"}
 
@@ -55,10 +61,6 @@ def _derived_staged(spark: SparkSession, raw_dir: str):
     return tables
 
 
-def derived_store(spark: SparkSession) -> VersionedStore:
-    return VersionedStore(spark, shared_root(spark) + "/derived")
-
-
 def staged(spark: SparkSession, raw_dir: str) -> Staged:
     """The staged tables of these raw inputs, published once per input state.
 
