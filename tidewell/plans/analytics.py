@@ -101,11 +101,15 @@ def city_revenue_rollup(monthly: DataFrame) -> DataFrame:
     """Revenue and mean nightly rate by country, city and year, with subtotals and a total."""
     rows = _dated_staged(monthly).select("country", "city", F.substring("date", 1, 4).alias("year"),
                                          "revenue", "rate_avg")
+    parts = rows.groupBy("country", "city", "year").agg(
+        F.sum("revenue").alias("_rev"), F.sum("rate_avg").alias("_rate_sum"), F.count("rate_avg").alias("_rate_n"),
+        F.count(F.lit(1)).alias("_rows"))
     return labelled_rollup(
-        rows, [RollupKey("country", "ALL COUNTRIES"), RollupKey("city", "ALL CITIES"),
-               RollupKey("year", "ALL YEARS")],
-        [F.sum("revenue").alias("total_revenue"), F.avg("rate_avg").alias("avg_rate"),
-         F.count("_real").alias("rows")])
+        parts, [RollupKey("country", "ALL COUNTRIES"), RollupKey("city", "ALL CITIES"),
+                RollupKey("year", "ALL YEARS")],
+        [F.sum("_rev").alias("total_revenue"),
+         F.when(F.sum("_rate_n") > 0, F.sum("_rate_sum") / F.sum("_rate_n")).alias("avg_rate"),
+         F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")])
 
 
 def listing_count_by_band(wh: Warehouse) -> DataFrame:

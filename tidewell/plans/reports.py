@@ -23,8 +23,19 @@ REPORTS = ("occupancy_by_country", "occupancy_vs_arrivals", "occupancy_by_type",
            "occupancy_by_rating", "tourism_rollup")
 
 
+def _occupancy_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Pre-aggregate occupancy to sum and count per detail group.
+
+    The roll-up then copies one row per group (per listing, where listings
+    are counted) into its levels instead of one per fact row.
+    """
+    return rows.groupBy(*keys).agg(F.sum("occupancy").alias("_occ_sum"), F.count("occupancy").alias("_occ_n"))
+
+
 def _occupancy_mean() -> F.Column:
-    return round_half_up(F.avg("occupancy"), 2).alias("avg_occupancy")
+    """Mean of the non-null occupancies behind the pre-aggregated parts."""
+    mean = F.when(F.sum("_occ_n") > 0, F.sum("_occ_sum") / F.sum("_occ_n"))
+    return round_half_up(mean, 2).alias("avg_occupancy")
 
 
 def _monthly_with_names(wh: Warehouse) -> DataFrame:
@@ -38,7 +49,8 @@ def occupancy_by_country(wh: Warehouse, country: str | None = None) -> DataFrame
     rows = _monthly_with_names(wh).select(
         "country_name", two_digit_month(F.col("month")).alias("month"), "occupancy")
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
-    return labelled_rollup(rows, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("month", "ALL MONTHS")],
+    parts = _occupancy_parts(rows, ["country_name", "month"])
+    return labelled_rollup(parts, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("month", "ALL MONTHS")],
                            [_occupancy_mean()])
 
 
@@ -77,8 +89,9 @@ def occupancy_by_type(wh: Warehouse, country: str | None = None,
     rows = _monthly_with_listing(wh).select("country_name", "listing_type", "occupancy", "listing_id")
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
     rows = slice_filter(rows, "listing_type", listing_type, ALL_TYPES)
+    parts = _occupancy_parts(rows, ["country_name", "listing_type", "listing_id"])
     return labelled_rollup(
-        rows, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("listing_type", "ALL TYPES")],
+        parts, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("listing_type", "ALL TYPES")],
         [_occupancy_mean(), F.count_distinct("listing_id").alias("listing_count")])
 
 
@@ -90,8 +103,9 @@ def occupancy_by_rating(wh: Warehouse, country: str | None = None,
         "country_name", "room_type", "occupancy", "listing_id")
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
     rows = slice_filter(rows, "room_type", room_type, ALL_ROOM_TYPES)
+    parts = _occupancy_parts(rows, ["rating_group", "country_name", "room_type", "listing_id"])
     return labelled_rollup(
-        rows, [RollupKey("rating_group", "ALL RATING GROUPS"), RollupKey("country_name", "ALL COUNTRIES"),
+        parts, [RollupKey("rating_group", "ALL RATING GROUPS"), RollupKey("country_name", "ALL COUNTRIES"),
                RollupKey("room_type", "ALL ROOM TYPES")],
         [_occupancy_mean(), F.count_distinct("listing_id").alias("listing_count")])
 
