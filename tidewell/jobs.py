@@ -30,6 +30,10 @@ def derived_store(spark: SparkSession) -> VersionedStore:
     return VersionedStore(spark, shared_root(spark) + "/derived")
 
 
+# Version of the derived tables' content; changing what cleaning or modelling
+# computes bumps it, so sets derived by earlier logic are not reused.
+DERIVED_FORMAT = "v1"
+
 STAGED_PARTS = {"listings_data": "listings", "monthly_airbnb_data": "monthly",
                 "tourism_data": "tourism", "weather_data": "weather"}
 
@@ -51,7 +55,7 @@ def _derived_staged(spark: SparkSession, raw_dir: str):
     """Handles on the staged tables of these raw inputs, cleaned once per input state."""
     raw = RawInputs(spark, raw_dir)
     store = derived_store(spark)
-    name = f"staged-{raw.fingerprint()}"
+    name = f"staged-{DERIVED_FORMAT}-{raw.fingerprint()}"
     tables = store.latest_tables(name)
     if tables is None:
         fresh = Staged.from_raw(raw)
@@ -79,7 +83,7 @@ def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """
     raw = RawInputs(spark, raw_dir)
     store = derived_store(spark)
-    name = f"warehouse-{raw.fingerprint()}"
+    name = f"warehouse-{DERIVED_FORMAT}-{raw.fingerprint()}"
     tables = store.latest_tables(name)
     if tables is None:
         built = Warehouse.build(staged(spark, raw_dir))
