@@ -356,7 +356,7 @@ def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
 def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw inputs to staged tables, the published warehouse and the five reports."""
     return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),
-                                      warehouse_store(spark))
+                                      warehouse_store(spark), stage=lambda: stage_sources(spark, raw_dir))
 
 
 # --------------------------------------------------------------------------- current tables
@@ -416,3 +416,8 @@ def listing_month_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 def occupancy_by_city(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Occupancy by country, city and month of year, with subtotals."""
     return analytics.occupancy_by_city(staged(spark, raw_dir).monthly)
+
+
+def revenue_per_available_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """US-dollar revenue per available day by country and month."""
+    return analytics.revenue_per_available_day(staged(spark, raw_dir).monthly)

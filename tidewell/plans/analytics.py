@@ -199,3 +199,19 @@ def occupancy_by_city(monthly: DataFrame) -> DataFrame:
                RollupKey("month", "ALL MONTHS")],
         [round_half_up(F.avg("occupancy"), 2).alias("avg_occupancy"),
          F.count_distinct("listing_id").alias("active_listings")])
+
+
+def revenue_per_available_day(monthly: DataFrame) -> DataFrame:
+    """Rental yield per country and month: US-dollar revenue over available days.
+
+    Rows count when revenue and both day counts are present; available days
+    are vacant plus reserved days (blocked days are not available).
+    """
+    complete = (F.col("revenue").isNotNull() & F.col("vacant_days").isNotNull()
+                & F.col("reserved_days").isNotNull())
+    rows = _dated_staged(monthly).where(complete)
+    agg = rows.groupBy("country", F.col("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
+        F.sum(F.col("vacant_days") + F.col("reserved_days")).cast("long").alias("available_days"))
+    per_day = F.when(F.col("available_days") > 0, F.col("revenue") / F.col("available_days"))
+    return agg.withColumn("revenue_per_available_day", per_day)

@@ -122,3 +122,11 @@ SELECT {_label('country', 'ALL COUNTRIES')}, {_label('city', 'ALL CITIES')}, {_l
        {_r('avg(occupancy)', 2)} AS avg_occupancy, count(DISTINCT listing_id) AS active_listings
 FROM rows GROUP BY ROLLUP (country, city, month)
 """
+
+REVENUE_PER_AVAILABLE_DAY_SQL = WAREHOUSE_CTES + ", " + _DATED_STAGED + """
+, agg AS (SELECT country, date AS month, count(*) AS rows, sum(revenue) AS revenue,
+                 CAST(sum(vacant_days + reserved_days) AS BIGINT) AS available_days
+          FROM ds WHERE revenue IS NOT NULL AND vacant_days IS NOT NULL AND reserved_days IS NOT NULL
+          GROUP BY ALL)
+SELECT *, CASE WHEN available_days > 0 THEN revenue / available_days END AS revenue_per_available_day FROM agg
+"""
