@@ -194,10 +194,13 @@ def occupancy_by_city(monthly: DataFrame) -> DataFrame:
     with city and country subtotals and a total."""
     rows = _dated_staged(monthly).select("country", "city", F.substring("date", 6, 2).alias("month"),
                                          "occupancy", "listing_id")
+    parts = rows.groupBy("country", "city", "month", "listing_id").agg(
+        F.sum("occupancy").alias("_occ_sum"), F.count("occupancy").alias("_occ_n"))
+    mean = F.when(F.sum("_occ_n") > 0, F.sum("_occ_sum") / F.sum("_occ_n"))
     return labelled_rollup(
-        rows, [RollupKey("country", "ALL COUNTRIES"), RollupKey("city", "ALL CITIES"),
-               RollupKey("month", "ALL MONTHS")],
-        [round_half_up(F.avg("occupancy"), 2).alias("avg_occupancy"),
+        parts, [RollupKey("country", "ALL COUNTRIES"), RollupKey("city", "ALL CITIES"),
+                RollupKey("month", "ALL MONTHS")],
+        [round_half_up(mean, 2).alias("avg_occupancy"),
          F.count_distinct("listing_id").alias("active_listings")])
 
 
