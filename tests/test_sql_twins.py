@@ -61,6 +61,7 @@ TWINS = {
     "listing_month_gaps": analytics_sql.LISTING_MONTH_GAPS_SQL,
     "occupancy_by_city": analytics_sql.OCCUPANCY_BY_CITY_SQL,
     "revenue_per_available_day": analytics_sql.REVENUE_PER_AVAILABLE_DAY_SQL,
+    "occupancy_by_listing_age": analytics_sql.OCCUPANCY_BY_LISTING_AGE_SQL,
     "stage_sources": publish_sql.STAGE_SOURCES_SQL,
     "build_warehouse": publish_sql.BUILD_WAREHOUSE_SQL,
     "export_reports_json": publish_sql.EXPORT_REPORTS_JSON_SQL,

@@ -421,3 +421,8 @@ def occupancy_by_city(spark: SparkSession, raw_dir: str) -> DataFrame:
 def revenue_per_available_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """US-dollar revenue per available day by country and month."""
     return analytics.revenue_per_available_day(staged(spark, raw_dir).monthly)
+
+
+def occupancy_by_listing_age(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Occupancy by country and listing age band (months since first delivery)."""
+    return analytics.occupancy_by_listing_age(staged(spark, raw_dir).monthly)

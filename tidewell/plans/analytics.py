@@ -218,3 +218,28 @@ def revenue_per_available_day(monthly: DataFrame) -> DataFrame:
         F.sum(F.col("vacant_days") + F.col("reserved_days")).cast("long").alias("available_days"))
     per_day = F.when(F.col("available_days") > 0, F.col("revenue") / F.col("available_days"))
     return agg.withColumn("revenue_per_available_day", per_day)
+
+
+# Age bands of a listing, in whole months since its first delivered month.
+LISTING_AGE_BANDS = [(0, 5, "0-5 months"), (6, 11, "6-11 months"), (12, 23, "12-23 months"), (24, None, "24+ months")]
+
+
+def occupancy_by_listing_age(monthly: DataFrame) -> DataFrame:
+    """Occupancy of new against established listings per country.
+
+    A listing's age in a month is the number of whole months since its
+    first month in the monthly table; rows are grouped by country and age
+    band. The first month comes from a per-listing aggregation joined back
+    on the listing key, not from a window over each listing's rows.
+    """
+    rows = _dated_staged(monthly).select("listing_id", "country", F.col("date").alias("month"), "occupancy")
+    first = rows.groupBy("listing_id").agg(F.min("month").alias("_first"))
+    age = F.months_between(month_start(F.col("month")), month_start(F.col("_first"))).cast("int")
+    band = None
+    for low, high, label in LISTING_AGE_BANDS:
+        cond = age >= low if high is None else (age >= low) & (age <= high)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    aged = rows.join(first, "listing_id").withColumn("age_band", band)
+    return aged.groupBy("country", "age_band").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("listing_id").alias("listings"),
+        F.avg("occupancy").alias("avg_occupancy"))

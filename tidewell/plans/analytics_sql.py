@@ -130,3 +130,13 @@ REVENUE_PER_AVAILABLE_DAY_SQL = WAREHOUSE_CTES + ", " + _DATED_STAGED + """
           GROUP BY ALL)
 SELECT *, CASE WHEN available_days > 0 THEN revenue / available_days END AS revenue_per_available_day FROM agg
 """
+
+OCCUPANCY_BY_LISTING_AGE_SQL = WAREHOUSE_CTES + ", " + _DATED_STAGED + """
+, firsts AS (SELECT listing_id, min(date) AS first_month FROM ds GROUP BY listing_id),
+aged AS (SELECT d.*, date_diff('month', CAST(f.first_month || '-01' AS DATE), CAST(d.date || '-01' AS DATE)) AS age
+         FROM ds d JOIN firsts f USING (listing_id))
+SELECT country, CASE WHEN age <= 5 THEN '0-5 months' WHEN age <= 11 THEN '6-11 months'
+                     WHEN age <= 23 THEN '12-23 months' ELSE '24+ months' END AS age_band,
+       count(*) AS rows, count(DISTINCT listing_id) AS listings, avg(occupancy) AS avg_occupancy
+FROM aged GROUP BY ALL
+"""
