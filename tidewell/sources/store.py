@@ -126,40 +126,44 @@ class VersionedStore:
              .coalesce(1).write.mode("errorifexists").json(f"{self._commits(name)}/version={version}"))
         return version, counts
 
+    def _version_folders(self, name: str) -> list[str]:
+        """Names of the set's commit folders (complete or not), oldest first."""
+        folder = self._commits(name)
+        if not path_exists(self.spark, folder):
+            return []
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(st.getPath().getName()[len("version="):] for st in fs.listStatus(root)
+                      if st.isDirectory() and st.getPath().getName().startswith("version="))
+
+    def _is_committed(self, name: str, version: str) -> bool:
+        return path_exists(self.spark, f"{self._commits(name)}/version={version}/_SUCCESS")
+
     def committed_versions(self, name: str) -> list[str]:
         """Versions whose commit record was completely written, oldest first.
 
         Each commit is its own folder, so finding the newest one lists
         folder names instead of reading every record ever written.
         """
-        folder = self._commits(name)
-        if not path_exists(self.spark, folder):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        versions = []
-        for status in fs.listStatus(root):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("version=") and \
-                    fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(leaf[len("version="):])
-        return sorted(versions)
+        return [v for v in self._version_folders(name) if self._is_committed(name, v)]
+
+    def latest_version(self, name: str) -> str | None:
+        """The newest version with a complete commit; only the newest folders are checked."""
+        for version in reversed(self._version_folders(name)):
+            if self._is_committed(name, version):
+                return version
+        return None
 
     def _log(self, name: str) -> list:
         """Commit records of the newest committed version, or [] if none."""
-        versions = self.committed_versions(name)
-        if not versions:
+        version = self.latest_version(name)
+        if version is None:
             return []
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits(name)}/version={versions[-1]}").collect()
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits(name)}/version={version}").collect()
         except AnalysisException:
             return []
 
-    def latest_version(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return versions[-1] if versions else None
-
     def latest_paths(self, name: str) -> dict[str, list[str]]:
         """Paths of every table part of the newest committed version."""
         log = self._log(name)
