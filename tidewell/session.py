@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for; applied by `configure`.
@@ -26,9 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 
     The cluster names a shared, fault-tolerant folder in
     `spark.checkpoint.dir`; everything written there survives the loss of
-    any executor. Jobs refuse to fall back to a machine-local folder.
+    any executor. Where it is unset, a session that runs on one machine
+    (`local[*]`) gets a new temporary folder; on a cluster the jobs refuse
+    to fall back to a machine-local folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="tidewell-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for published tables")
     if not spark.sparkContext.getCheckpointDir():
