@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.arrow_text import mixed, shingle_sets, small_batches, text_bytes
 from tidewell.llm.components import components
+from tidewell.llm.row_filter import likely_in
 from tidewell.llm.storage import stored
 
 BANDS, BAND_REGISTERS = 25, 5
@@ -172,7 +173,7 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     placed = stored(members.join(sizes, "family").select(
         F.col("node").alias("doc_id"), "family", "tiles", F.pmod(F.xxhash64("node"), "tiles").alias("tile")), "tiles")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = likely_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), placed, "doc_id")
 
     within = stored(_links(texts.join(placed.select("doc_id", "family", F.col("tile").cast("string").alias("tile")), "doc_id"),
                            shingle_words, threshold), "links")

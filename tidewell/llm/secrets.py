@@ -25,7 +25,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}"
 # Report a string if it is e^14, about a million, times as likely to be random: secrets are that rare among words.
 EVIDENCE = 14.0
-SAMPLE_TEXTS = 2000
+SAMPLE_TEXTS = 400
 # A character that was seen only a few times is followed much as characters are on the whole.
 SMOOTHING = 5.0
 
@@ -33,7 +33,9 @@ SMOOTHING = 5.0
 def _transitions(text: Column) -> Column:
     """The numbers of a string's neighbouring character pairs within the alphabet."""
     places = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    return F.transform(F.sequence(F.lit(1), F.char_length(text) - 1), lambda i: F.get(places, i - 1) * len(ALPHABET) + F.get(places, i))
+    # As the only element of an array, the places are worked out once and not for every pair.
+    return F.flatten(F.transform(F.array(places), lambda own: F.zip_with(
+        F.slice(own, 1, F.size(own) - 1), F.slice(own, 2, F.size(own) - 1), lambda first, second: first * len(ALPHABET) + second)))
 
 
 def character_model(samples: DataFrame) -> list[float]:
