@@ -20,6 +20,8 @@ from tidewell.llm.arrow_text import LOWER, hashes, mixed, runs, small_batches, t
 from tidewell.llm.storage import stored
 
 FEATURES = 1 << 14
+# The target model is fitted on at most this many texts labelled good, chosen by the hash of their doc_id.
+TARGET_TEXTS = 20_000
 # Below 1, drawing favours high weights more: weights are raised to the power 1 / TEMPERATURE.
 TEMPERATURE = 0.1
 BINS = 4096
@@ -102,7 +104,8 @@ def resampled(docs: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
     """
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    good = rows.join(marked.where("good"), "doc_id", "left_semi")
+    chosen = marked.where("good").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_TEXTS)
+    good = rows.join(F.broadcast(chosen), "doc_id", "left_semi")
     ratio = _model(feature_counts(good)) - _model(feature_counts(rows))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
