@@ -57,3 +57,11 @@ def test_first_and_latest_per_key(spark):
     first = {r.k: r.p for r in first_per_key(df, ["k"], ["o"], ["p"]).collect()}
     latest = {r.k: (r.o, r.p) for r in latest_per_key(df, ["k"], ["o"], ["o", "p"]).collect()}
     assert first == {1: "a", 2: "z"} and latest == {1: (3, "c"), 2: (5, "z")}
+
+
+def test_rounding_starts_from_fifteen_digits(spark):
+    values = [(123456.49999999999, 0, "123457"), (0.2849999999996, 2, "0.28"), (0.285, 2, "0.29"), (-0.285, 2, "-0.29"), (2.5, 0, "3"),
+              (1e-20, 2, "0.00"), (float("nan"), 2, None), (None, 2, None)]
+    for value, scale, expected in values:
+        got = spark.createDataFrame([(value,)], "x double").select(round_half_up(F.col("x"), scale)).first()[0]
+        assert (None if got is None else str(got)) == expected, value

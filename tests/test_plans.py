@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tidewell import jobs
+from tidewell.plans.publish import read_warehouse
 from tidewell.plans import reports
 
 CORE = ["clean_arrivals", "clean_weather", "clean_monthly", "reconcile_monthly", "quarantine_bad_lines",
@@ -28,7 +29,8 @@ def test_no_cartesian_or_python(spark, small_dir, name):
 
 
 def test_country_slice_prunes_fact_partitions(spark, small_dir):
-    wh = jobs.warehouse(spark, small_dir)
+    jobs.build_warehouse(spark, small_dir)
+    wh = read_warehouse(jobs.warehouse_store(spark))
     df = reports.occupancy_by_country(wh, country="drimark")
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()

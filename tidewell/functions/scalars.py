@@ -102,11 +102,12 @@ def rating_band(rating: Column) -> Column:
 def round_half_up(c: Column, scale: int, decimal_input: bool = False) -> Column:
     """Round to `scale` places, halves away from zero, as DECIMAL(38, scale).
 
-    A double is first cut to 12 decimal places (its shortest decimal form,
-    then HALF_UP), which matches converting a double to NUMERIC before
-    rounding; rounding the double directly would turn 0.285 into 0.28.
+    A double is first cut to 15 significant digits, as converting it to
+    NUMERIC does: 0.285 gives 0.29 although the double is slightly less, and
+    0.2849999999996 gives 0.28.
     """
     if decimal_input:
         return F.round(c, scale).cast(f"decimal(38,{scale})")
-    cut = F.coalesce(c.try_cast("decimal(38,12)"), c.try_cast(f"decimal(38,{scale})"))
+    digits = F.format_string("%.14e", c.cast("double"))
+    cut = F.coalesce(digits.try_cast("decimal(38,18)"), digits.try_cast(f"decimal(38,{scale})"))
     return F.round(cut, scale).cast(f"decimal(38,{scale})")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewell.plans import analytics, audits, checks, cleaning, incremental, models, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
-from tidewell.sources.raw import RAW_TABLES, RawInputs
+from tidewell.sources.raw import RawInputs
 from tidewell.sources.store import VersionedStore
 
 
@@ -25,72 +25,20 @@ def staging_store(spark: SparkSession) -> VersionedStore:
     return VersionedStore(spark, shared_root(spark) + "/staging")
 
 
-def derived_store(spark: SparkSession) -> VersionedStore:
-    """Staged tables and warehouses derived once per state of the raw inputs."""
-    return VersionedStore(spark, shared_root(spark) + "/derived")
-
-
-# Version of the derived tables' content; changing what cleaning or modelling
-# computes bumps it, so sets derived by earlier logic are not reused.
-DERIVED_FORMAT = "v1"
-
-STAGED_PARTS = {"listings_data": "listings", "monthly_airbnb_data": "monthly",
-                "tourism_data": "tourism", "weather_data": "weather"}
-
-
-def _stage_one(spark: SparkSession, raw_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Publish one staged table as the staging area's new version and read it back.
-
-    The cleaned rows of this input state are already written (immutable) in
-    the derived area, so the new version refers to those files instead of
-    writing them again.
-    """
-    derived = _derived_staged(spark, raw_dir)
+def staged(spark: SparkSession, raw_dir: str) -> Staged:
+    """The staged tables of these raw inputs; each is cleaned and written when a job first uses it."""
     store = staging_store(spark)
-    store.publish(name, {}, carry={name: derived[STAGED_PARTS[name]]})
-    return store.latest(name)[name].select(*columns)
 
+    def write(name: str, df: DataFrame) -> DataFrame:
+        version, _ = store.publish(name, {name: df})
+        return store.read_version(name, version)[name]
 
-def _derived_staged(spark: SparkSession, raw_dir: str):
-    """Handles on the staged tables of these raw inputs, cleaned once per input state."""
-    raw = RawInputs(spark, raw_dir)
-    store = derived_store(spark)
-    name = f"staged-{DERIVED_FORMAT}-{raw.fingerprint()}"
-    tables = store.latest_tables(name)
-    if tables is None:
-        fresh = Staged.from_raw(raw)
-        store.publish(name, {"listings": fresh.listings, "monthly": fresh.monthly,
-                             "tourism": fresh.tourism, "weather": fresh.weather})
-        tables = store.latest_tables(name)
-    return tables
-
-
-def staged(spark: SparkSession, raw_dir: str) -> Staged:
-    """The staged tables of these raw inputs, published once per input state.
-
-    The set is named by the fingerprint of the input files, so it is reused
-    until an input file changes and rebuilt (as a new set) afterwards.
-    """
-    t = _derived_staged(spark, raw_dir)
-    return Staged(t["listings"].read(), t["monthly"].read(), t["tourism"].read(), t["weather"].read())
+    return Staged.published(RawInputs(spark, raw_dir), write)
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The warehouse of these raw inputs, published once per input state.
-
-    Reports read it like the dashboard reads the published warehouse; the
-    first call after the inputs change builds and publishes it.
-    """
-    raw = RawInputs(spark, raw_dir)
-    store = derived_store(spark)
-    name = f"warehouse-{DERIVED_FORMAT}-{raw.fingerprint()}"
-    tables = store.latest_tables(name)
-    if tables is None:
-        built = Warehouse.build(staged(spark, raw_dir))
-        store.publish(name, built.tables(), partition_by={"monthly_airbnb": ["country_id"]})
-        built.release()
-        tables = store.latest_tables(name)
-    return Warehouse.from_tables(tables)
+    """The warehouse of these raw inputs, built from what they hold now."""
+    return Warehouse.build(staged(spark, raw_dir))
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -109,17 +57,17 @@ def clean_departures(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def clean_tourism(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the tourism table (with partner sheet positions) and return it."""
-    return _stage_one(spark, raw_dir, "tourism_data", cleaning.TOURISM_COLUMNS)
+    return staged(spark, raw_dir).tourism.select(*cleaning.TOURISM_COLUMNS)
 
 
 def clean_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the weather table (with the original spelling) and return it."""
-    return _stage_one(spark, raw_dir, "weather_data", cleaning.WEATHER_COLUMNS)
+    return staged(spark, raw_dir).weather.select(*cleaning.WEATHER_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the listings table and return it."""
-    return _stage_one(spark, raw_dir, "listings_data", cleaning.LISTING_COLUMNS)
+    return staged(spark, raw_dir).listings.select(*cleaning.LISTING_COLUMNS)
 
 
 def clean_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -128,7 +76,7 @@ def clean_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def reconcile_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the reconciled monthly table and return it."""
-    return _stage_one(spark, raw_dir, "monthly_airbnb_data", cleaning.MONTHLY_COLUMNS)
+    return staged(spark, raw_dir).monthly.select(*cleaning.MONTHLY_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -325,22 +273,11 @@ def export_store(spark: SparkSession) -> VersionedStore:
 
 
 def stage_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publish the four staged tables; report status and rows per table.
+    """Clean and write the four staged tables; report status and rows per table.
 
-    When every source is present the cleaned tables of this input state are
-    published by reference; otherwise each available table is cleaned and
-    written, and a table with a missing source is reported 'missing'.
+    A table with a missing source is reported 'missing'; the others still load.
     """
-    raw = RawInputs(spark, raw_dir)
-    if not all(raw.available(t) for t in RAW_TABLES):
-        return publish.stage_sources(spark, raw, staging_store(spark))
-    derived = _derived_staged(spark, raw_dir)
-    store = staging_store(spark)
-    rows = []
-    for name, part in STAGED_PARTS.items():
-        _, counts = store.publish(name, {}, carry={name: derived[part]})
-        rows.append((name, "loaded", counts[name]))
-    return spark.createDataFrame(rows, publish.STATUS_SCHEMA)
+    return publish.stage_sources(spark, RawInputs(spark, raw_dir), staging_store(spark))
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -356,7 +293,7 @@ def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
 def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw inputs to staged tables, the published warehouse and the five reports."""
     return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),
-                                      warehouse_store(spark), stage=lambda: stage_sources(spark, raw_dir))
+                                      warehouse_store(spark))
 
 
 # --------------------------------------------------------------------------- current tables

@@ -4,7 +4,7 @@ from tidewell.plans.warehouse_sql import WAREHOUSE_CTES
 
 
 def _r(expr: str, scale: int) -> str:
-    return f"CAST(ROUND(CAST({expr} AS DECIMAL(38,12)), {scale}) AS DECIMAL(38,{scale}))"
+    return f"CAST(ROUND(CAST(printf('%.14e', CAST({expr} AS DOUBLE)) AS DECIMAL(38,18)), {scale}) AS DECIMAL(38,{scale}))"
 
 
 def _label(col: str, label: str) -> str:

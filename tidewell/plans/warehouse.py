@@ -2,21 +2,21 @@
 
 Keys are computed, not drawn from a sequence: the sorted distinct country
 names and months are numbered 1..N, so keys are valid within one published
-version. The two small dimensions are persisted, counted and broadcast
-behind that count; the listing dimension grows with the data and is
-joined by shuffle, leaving strategy and skew handling to adaptive
-execution.
+version. The two small dimensions are persisted, since every fact needs them.
+How they and the listing dimension are joined is left to Spark, which goes by
+their size in bytes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions import month_number, month_start
-from tidewell.operators import checked_broadcast, first_per_key, surrogate_keys
+from tidewell.operators import first_per_key, surrogate_keys
 from tidewell.plans import cleaning
 from tidewell.sources.raw import RawInputs
 
@@ -33,6 +33,15 @@ class Staged:
     tourism: DataFrame       # tourism rows with partner sheet positions
     weather: DataFrame       # weather rows with the original spelling
 
+    @classmethod
+    def published(cls, raw: RawInputs, publish) -> Staged:
+        """Staged tables that are cleaned and written when first used.
+
+        `publish(name, df)` writes one and returns what it wrote. A job thus
+        reads only the inputs of the tables that it uses.
+        """
+        return _PublishedStaged(raw, publish)
+
     @classmethod
     def from_raw(cls, raw: RawInputs) -> Staged:
         listings = cleaning.clean_listing_rows(raw.listing_rows)
@@ -51,6 +60,32 @@ class Staged:
         }
 
 
+class _PublishedStaged(Staged):
+    """Cleans and writes each staged table on first access."""
+
+    def __init__(self, raw: RawInputs, publish):
+        self._raw, self._publish = raw, publish
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return self._publish("listings_data", cleaning.clean_listing_rows(self._raw.listing_rows))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        listings = cleaning.clean_listing_rows(self._raw.listing_rows)
+        return self._publish("monthly_airbnb_data", cleaning.reconcile_monthly(
+            cleaning.clean_monthly_rows(self._raw.monthly_rows), listings))
+
+    @cached_property
+    def tourism(self) -> DataFrame:
+        return self._publish("tourism_data", cleaning.clean_tourism_rows(
+            self._raw.arrivals_sheet, self._raw.expenditure_sheet, self._raw.departures_sheet))
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._publish("weather_data", cleaning.clean_weather_rows(self._raw.weather_rows))
+
+
 # --------------------------------------------------------------------------- dimensions
 
 def dim_country(staged: Staged) -> DataFrame:
@@ -155,33 +190,24 @@ class Warehouse:
 
     @classmethod
     def build(cls, staged: Staged) -> Warehouse:
-        """Full refresh from staged tables; small dimensions are size-checked broadcasts."""
-        countries = checked_broadcast(dim_country(staged))
-        dates = checked_broadcast(dim_date(staged))
-        return cls(
-            country=countries,
-            date=dates,
-            airbnb_listing=dim_listing(staged, countries),
-            weather_normals=fact_weather(staged, countries),
-            tourism=fact_tourism(staged, countries),
-            monthly_airbnb=fact_monthly(staged, countries, dates),
+        """Full refresh from staged tables; each table is planned when it is first used."""
+        built = cls(
+            country=lambda: dim_country(staged).persist(),
+            date=lambda: dim_date(staged).persist(),
+            airbnb_listing=lambda: dim_listing(staged, built.country),
+            weather_normals=lambda: fact_weather(staged, built.country),
+            tourism=lambda: fact_tourism(staged, built.country),
+            monthly_airbnb=lambda: fact_monthly(staged, built.country, built.date),
         )
+        return built
 
     @classmethod
     def from_tables(cls, tables: dict) -> Warehouse:
-        """Wrap a published version (DataFrames or `PublishedTable` handles).
-
-        The small dimensions are broadcast behind their recorded row counts.
-        """
+        """Wrap a published version (DataFrames or `PublishedTable` handles)."""
         def load(name):
             t = tables[name]
-            if hasattr(t, "read"):
-                df, rows = t.read(), t.rows
-            else:
-                df, rows = t, None
-            if name == "monthly_airbnb":
-                df = df.select(*MONTHLY_FACT_COLUMNS)
-            return checked_broadcast(df, known_rows=rows) if name in ("country", "date") else df
+            df = t.read() if hasattr(t, "read") else t
+            return df.select(*MONTHLY_FACT_COLUMNS) if name == "monthly_airbnb" else df
         return cls(**{name: (lambda n=name: load(n)) for name in WAREHOUSE_TABLES})
 
     def tables(self) -> dict[str, DataFrame]:
@@ -189,7 +215,7 @@ class Warehouse:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
     def release(self) -> None:
-        """Drop the cached copies of dimensions persisted for their size check."""
+        """Drop the cached copies of dimensions."""
         for name in ("country", "date"):
             value = self._tables.get(name)
             if isinstance(value, DataFrame) and value.is_cached:

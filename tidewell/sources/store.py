@@ -195,6 +195,15 @@ class VersionedStore:
                 t.rows = None if t.rows is None or r["row_count"] is None else t.rows + r["row_count"]
         return tables
 
+    def read_version(self, name: str, version: str) -> dict[str, DataFrame]:
+        """The tables of one committed version, whatever was published since."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits(name)}/version={version}").collect()
+        paths: dict[str, list[str]] = {}
+        for r in log:
+            paths.setdefault(r["table_name"], []).append(r["path"])
+        schemas = {r["table_name"]: r["schema"] for r in log if r["schema"]}
+        return {t: PublishedTable(self.spark, p, schemas[t], None).read() for t, p in paths.items()}
+
     def latest(self, name: str) -> dict[str, DataFrame] | None:
         """The tables of the newest committed version, or None if there is none."""
         tables = self.latest_tables(name)
