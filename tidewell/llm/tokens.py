@@ -65,9 +65,10 @@ class WordEncoder:
     def _learn(self, word: str, space: str) -> bytes:
         bare = word.rstrip(_MARKS)
         if bare and bare.isalpha() and max(bare) < "Ā":
-            ids = self._letters(bare, space)
-            if bare != word:
-                ids += self.words.get(word[len(bare):]) or self._whole(word[len(bare):])
+            if bare == word:
+                ids = self._letters(word, space)
+            else:
+                ids = self._known([bare], space)[0] + self._known([word[len(bare):]], "")[0]
         else:
             ids = self._whole(space + word)
         (self.spaced if space else self.words)[word] = ids
