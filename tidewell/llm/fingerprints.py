@@ -71,11 +71,11 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return 2 * common / (len(both) + common)
 
 
-def _written(found: np.ndarray) -> str:
-    return found.astype(">u4").tobytes().hex()
+def _written(found: np.ndarray) -> bytes:
+    return found.astype(">u4").tobytes()
 
 
-_RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT = "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compared(rows: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
@@ -85,8 +85,8 @@ def _compared(rows: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
         quarter = len(text) // 4
         edited = text[:len(text) - quarter] + following[:quarter]
         changed = fingerprint(edited)
-        out.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), _written(own), _written(changed), likeness(own, changed), likeness(own, known[1])))
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+        out.append((doc_id, len(text), hashlib.sha256(edited.encode()).digest(), _written(own), _written(changed), likeness(own, changed), likeness(own, known[1])))
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], [c.split()[0] for c in _RESULT.split(", ")])
 
 
@@ -133,4 +133,5 @@ def edit_report(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield _compared(list(zip(*(c.to_pylist() for c in batch.columns))))
 
-    return pieces.where("kind = 'done'").drop("kind", "text", "part").unionByName(ends.mapInArrow(at_borders, _RESULT))
+    everything = pieces.where("kind = 'done'").drop("kind", "text", "part").unionByName(ends.mapInArrow(at_borders, _RESULT))
+    return everything.withColumns({name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")})
