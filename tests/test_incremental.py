@@ -6,6 +6,7 @@ import datetime
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidewell.plans import audits, incremental
@@ -108,3 +109,17 @@ def test_history_of_a_hot_listing_spanning_partitions(spark):
                   + tuple(getattr(r, c) for c in STATE)) for r in hist.collect())
     assert got == brute_history(cand.toPandas())
     assert len([g for g in got if g[0] == 7]) == len(range(0, 3000, 7))
+
+
+@pytest.mark.parametrize("build, table", [(incremental.listing_latest, "listing_rows"), (incremental.monthly_latest, "monthly_rows"),
+                                          (incremental.merge_history, "listing_rows")])
+def test_changed_files_and_empty_input(spark, small_dir, tmp_path, build, table):
+    """A known file first lacks lines, then has them all; the result equals a fresh build."""
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    store = VersionedStore(spark, str(tmp_path / "kept"))
+    assert build(store, rows.limit(0)).count() == 0
+    build(store, rows.where("line_no % 3 != 0"))
+    again = build(store, rows)
+    fresh = build(VersionedStore(spark, str(tmp_path / "fresh")), rows)
+    assert again.columns == fresh.columns and again.count() > 0
+    assert again.exceptAll(fresh).isEmpty() and fresh.exceptAll(again).isEmpty()

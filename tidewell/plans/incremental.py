@@ -34,6 +34,31 @@ def new_files(rows: DataFrame, applied: DataFrame | None) -> DataFrame:
     return rows.join(applied.select("source_file").distinct(), "source_file", "left_anti")
 
 
+def file_digests(rows: DataFrame) -> DataFrame:
+    """`source_file` and a `digest` of the file's lines, whatever their order."""
+    return rows.groupBy("source_file").agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("digest"))
+
+
+def delivered(rows: DataFrame, applied: DataFrame | None) -> tuple[DataFrame, DataFrame, bool]:
+    """The rows to merge, the digests of their files, and whether to start afresh.
+
+    Files whose content was applied before are left out. If a file has changed
+    since and `rows` still holds every file applied so far, the result is
+    rebuilt from all of them, so lines that the file no longer has disappear.
+    """
+    files = file_digests(rows)
+    if applied is None:
+        return rows, files, True
+    if "digest" not in applied.columns:
+        applied = applied.withColumn("digest", F.lit(None).cast("decimal(30,0)"))
+    fresh = (files.join(applied.where("digest is null").select("source_file"), "source_file", "left_anti")
+             .join(applied.select("source_file", "digest"), ["source_file", "digest"], "left_anti"))
+    changed = not fresh.join(applied, "source_file", "left_semi").isEmpty()
+    if changed and applied.join(files, "source_file", "left_anti").isEmpty():
+        return rows, files, True
+    return rows.join(fresh.select("source_file"), "source_file", "left_semi"), fresh, False
+
+
 def merge_latest(current: DataFrame | None, candidates: DataFrame, keys: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Newest row per key over the current table and new candidates."""
@@ -69,17 +94,18 @@ class CurrentTable:
         return tables["rows"], tables["files"]
 
     def merge(self, raw_rows: DataFrame, to_candidates) -> DataFrame:
-        """Apply the files of `raw_rows` that were not applied before; return the table.
+        """Apply the files of `raw_rows` that are new or have changed; return the table.
 
-        With no new file nothing is written and the current version is returned.
+        With no such file nothing is written and the current version is returned.
         """
         handles = self.store.latest_tables(self.name)
         files = handles["files"].read() if handles else None
-        fresh = new_files(raw_rows, files)
-        fresh_files = fresh.select("source_file").distinct()
+        fresh, fresh_files, afresh = delivered(raw_rows, files)
         if fresh_files.isEmpty():
+            if handles is None:
+                return merge_latest(None, to_candidates(fresh), self.keys, self.columns).select(*self.columns, "file_mtime")
             return self.read()
-        self.apply(handles, to_candidates(fresh), fresh_files)
+        self.apply(None if afresh else handles, to_candidates(fresh), fresh_files)
         return self.read()
 
     def apply(self, handles, candidates: DataFrame, fresh_files: DataFrame) -> None:
@@ -202,10 +228,10 @@ def merge_history(store: VersionedStore, listing_rows: DataFrame) -> DataFrame:
     name = HISTORY_SET
     tables = store.latest(name)
     files = tables["files"] if tables else None
-    fresh = new_files(listing_rows, files)
-    fresh_files = fresh.select("source_file").distinct()
-    if fresh_files.isEmpty():
+    fresh, fresh_files, afresh = delivered(listing_rows, files)
+    if fresh_files.isEmpty() and tables is not None:
         return tables["history"].select(*HISTORY_COLUMNS)
+    tables = None if afresh else tables
     keep = ["listing_id"] + LISTING_STATE + DELIVERY_ORDER
     new_cand = listing_candidates(fresh).select(*keep)
     if tables is None:
@@ -216,7 +242,7 @@ def merge_history(store: VersionedStore, listing_rows: DataFrame) -> DataFrame:
         redo = listing_versions(log.join(touched, "listing_id", "left_semi"))
         kept = tables["history"].join(touched, "listing_id", "left_anti")
         history = kept.select(*HISTORY_COLUMNS).unionByName(redo.select(*HISTORY_COLUMNS))
-        files = files.unionByName(fresh_files)
+        files = files.unionByName(fresh_files, allowMissingColumns=True)
     store.publish(name, {"log": log, "history": history,
                          "files": fresh_files if tables is None else files})
     return store.latest(name)["history"].select(*HISTORY_COLUMNS)
