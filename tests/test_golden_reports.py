@@ -155,6 +155,17 @@ def test_duplicate_listing_multiplies_fact_rows(spark):
     assert thai == [("thailand", "ALL TYPES", d("0.70"), 2)]
 
 
+def test_a_hot_listing_is_weighted_without_joining_every_pair_of_rows(spark):
+    listings = [(1, "thailand", "bangkok", "Entire condo", "entire_home", 4.5)] * 1000 + [
+        (2, "thailand", "phuket", "Entire condo", "entire_home", 4.0)]
+    monthly = [(1, "thailand", "2022-01", 0.25)] * 1000 + [(2, "thailand", "2022-01", 1.0)] * 10
+    wh = Warehouse.build(staged_frames(spark, listings=listings, monthly=monthly))
+    joined = reports._listing_occupancy(wh, [F.col("listing_type")])
+    assert sorted((r.listing_id, r._occ_sum, r._occ_n) for r in joined.collect()) == [
+        (1, 250_000.0, 1_000_000), (2, 10.0, 10)]
+    assert rows(reports.occupancy_by_type(wh))[0] == ("thailand", "Entire condo", d("0.25"), 2)
+
+
 def test_null_date_is_numbered_last_and_reported_apart(spark):
     monthly = MONTHLY + [(1, "thailand", None, 0.9)]
     wh = Warehouse.build(staged_frames(spark, monthly=monthly))

@@ -236,18 +236,20 @@ def bad_line_reasons(rows: DataFrame, known_ids: DataFrame | None) -> DataFrame:
     """`(source_file, line_no, reason)` for every line the cleaning drops.
 
     The first applicable reason wins: 'extra_fields', 'bad_listing_id', then
-    (with `known_ids`) 'unknown_listing'. A left join to the distinct known
-    ids keeps this to one pass over the rows.
+    (with `known_ids`) 'unknown_listing'. Only lines with a valid id are
+    joined to the distinct known ids, so bad ids never gather in one task.
     """
     lines = rows.select("source_file", "line_no", "surplus",
                         whole_number(F.col("listing_id")).alias("_id"))
     reason = (F.when(F.col("surplus").isNotNull(), F.lit("extra_fields"))
                .when(F.col("_id").isNull(), F.lit("bad_listing_id")))
-    if known_ids is not None:
-        known = known_ids.select(F.col("listing_id").alias("_id"), F.lit(True).alias("_known"))
-        lines = lines.join(known, "_id", "left")
-        reason = reason.when(F.col("_known").isNull(), F.lit("unknown_listing"))
-    return lines.select("source_file", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    bad = lines.select("source_file", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    if known_ids is None:
+        return bad
+    unknown = (lines.where(F.col("surplus").isNull() & F.col("_id").isNotNull())
+               .join(known_ids.select(F.col("listing_id").alias("_id")), "_id", "left_anti")
+               .select("source_file", "line_no", F.lit("unknown_listing").alias("reason")))
+    return bad.unionByName(unknown)
 
 
 def quarantine_bad_lines(listing_rows: DataFrame, monthly_rows: DataFrame) -> DataFrame:

@@ -77,35 +77,41 @@ def occupancy_vs_arrivals(wh: Warehouse, country: str | None = None) -> DataFram
          round_half_up(F.avg("total_arrivals"), 0).alias("avg_arrivals")])
 
 
-def _monthly_with_listing(wh: Warehouse) -> DataFrame:
-    """Monthly fact joined to every matching listing row and to the fact's country."""
-    listing = wh.airbnb_listing.select("listing_id", "listing_type", "room_type", "rating_overall")
-    return wh.monthly_airbnb.join(listing, "listing_id").join(wh.country, "country_id")
+def _listing_occupancy(wh: Warehouse, attributes: list[F.Column]) -> DataFrame:
+    """Occupancy sum and count per listing, country and listing attributes.
+
+    The fact is reduced to one row per listing and country, and the listing
+    dimension to one row per listing and attribute values with its number of
+    rows, before they meet. Weighting by that number gives what joining every
+    fact row to every matching listing row would.
+    """
+    facts = _occupancy_parts(wh.monthly_airbnb, ["listing_id", "country_id"])
+    listings = wh.airbnb_listing.groupBy("listing_id", *attributes).agg(F.count(F.lit(1)).alias("_copies"))
+    return (facts.join(listings, "listing_id").join(wh.country, "country_id")
+            .withColumn("_occ_sum", F.col("_occ_sum") * F.col("_copies"))
+            .withColumn("_occ_n", F.col("_occ_n") * F.col("_copies"))
+            .drop("_copies", "country_id"))
 
 
 def occupancy_by_type(wh: Warehouse, country: str | None = None,
                       listing_type: str | None = None) -> DataFrame:
     """Mean occupancy and distinct listings by country and listing type."""
-    rows = _monthly_with_listing(wh).select("country_name", "listing_type", "occupancy", "listing_id")
+    rows = _listing_occupancy(wh, [F.col("listing_type")])
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
     rows = slice_filter(rows, "listing_type", listing_type, ALL_TYPES)
-    parts = _occupancy_parts(rows, ["country_name", "listing_type", "listing_id"])
     return labelled_rollup(
-        parts, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("listing_type", "ALL TYPES")],
+        rows, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("listing_type", "ALL TYPES")],
         [_occupancy_mean(), F.count_distinct("listing_id").alias("listing_count")])
 
 
 def occupancy_by_rating(wh: Warehouse, country: str | None = None,
                         room_type: str | None = None) -> DataFrame:
     """Mean occupancy and distinct listings by rating band, country and room type."""
-    rows = _monthly_with_listing(wh).select(
-        rating_band(F.col("rating_overall")).alias("rating_group"),
-        "country_name", "room_type", "occupancy", "listing_id")
+    rows = _listing_occupancy(wh, [rating_band(F.col("rating_overall")).alias("rating_group"), F.col("room_type")])
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
     rows = slice_filter(rows, "room_type", room_type, ALL_ROOM_TYPES)
-    parts = _occupancy_parts(rows, ["rating_group", "country_name", "room_type", "listing_id"])
     return labelled_rollup(
-        parts, [RollupKey("rating_group", "ALL RATING GROUPS"), RollupKey("country_name", "ALL COUNTRIES"),
+        rows, [RollupKey("rating_group", "ALL RATING GROUPS"), RollupKey("country_name", "ALL COUNTRIES"),
                RollupKey("room_type", "ALL ROOM TYPES")],
         [_occupancy_mean(), F.count_distinct("listing_id").alias("listing_count")])
 
