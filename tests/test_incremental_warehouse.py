@@ -47,3 +47,24 @@ def test_refresh_equals_full_rebuild_and_keeps_keys(spark, small_dir):
     again = {r.table_name: r.rows_added for r in incremental_warehouse.refresh(spark, RawInputs(spark, small_dir),
                                                                                 store).collect()}
     assert set(again.values()) == {0}
+
+
+class Changed(RawInputs):
+    """The raw inputs after one monthly file lost a line and another was restated."""
+
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        if name != "monthly_rows":
+            return df
+        files = [r[0] for r in df.select("source_file").distinct().orderBy("source_file").limit(2).collect()]
+        return (df.where(~((F.col("source_file") == files[0]) & (F.col("line_no") == 1)))
+                .withColumn("vacant_days", F.when(F.col("source_file") == files[1], 7).otherwise(F.col("vacant_days"))))
+
+
+def test_changed_files_give_what_a_full_rebuild_gives(spark, small_dir):
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="incremental-"))
+    incremental_warehouse.refresh(spark, RawInputs(spark, small_dir), store)
+    incremental_warehouse.refresh(spark, Changed(spark, small_dir), store)
+    a = named_fact(incremental_warehouse.read_incremental_warehouse(store))
+    b = named_fact(Warehouse.build(Staged.from_raw(Changed(spark, small_dir))))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -7,12 +7,14 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewell.plans import incremental
+from tidewell.sources import store as stores
 from tidewell.sources.store import VersionedStore
-from tidewell.streaming.monthly_ingest import (MONTHLY_LINE_SCHEMA, QUARANTINE_TABLE, current_monthly,
-                                               run_monthly_ingest)
+from tidewell.streaming.monthly_ingest import (CURRENT_TABLE, MONTHLY_LINE_SCHEMA, apply_batch, current_monthly,
+                                               quarantined_lines, run_monthly_ingest)
 
 
 def made_up_deliveries(spark):
@@ -68,6 +70,42 @@ def test_restart_gives_same_table_as_batch(spark):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert sorted((r.listing_id, r.month, r.occupancy) for r in streamed.collect()) == [
         (10, "2023-11", 0.8), (11, "2023-08", 0.9), (11, "2023-11", 0.4), (12, "2023-12", 0.3)]
-    bad = sorted((r.source_file, r.line_no, r.reason) for r in store.latest(QUARANTINE_TABLE)[QUARANTINE_TABLE].collect())
+    bad = sorted((r.source_file, r.line_no, r.reason) for r in quarantined_lines(store).collect())
     assert bad == [("a_x_monthly_2.csv", 2, "bad_listing_id"), ("b_y_monthly_3.csv", 2, "bad_month"),
                    ("b_y_monthly_4.csv", 1, "extra_fields")]
+
+
+class StopsOnce(VersionedStore):
+    """Stops the first commit after its tables but the last are written."""
+
+    stopped = False
+
+    def write_table(self, path, *args, **kwargs):
+        if path.endswith("/files") and not self.stopped:
+            self.stopped = True
+            raise InterruptedError("stopped between two writes")
+        return super().write_table(path, *args, **kwargs)
+
+
+def test_a_stop_between_writes_repeats_no_quarantined_line(spark):
+    rows = made_up_deliveries(spark)
+    store = StopsOnce(spark, tempfile.mkdtemp(prefix="stream-"))
+    with pytest.raises(InterruptedError):
+        apply_batch(store, rows)
+    for _ in range(2):
+        apply_batch(store, rows)
+    assert quarantined_lines(store).count() == 3
+    assert current_monthly(store).count() == 4
+
+
+def test_further_lines_of_a_known_file_are_merged_and_parts_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 2)
+    rows = made_up_deliveries(spark)
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="stream-"))
+    bad_only = rows.where("listing_id = 'abc'")
+    for part in (bad_only, rows.where("line_no = 1"), rows.where("line_no = 2"), rows):
+        apply_batch(store, part)
+        assert all(len(store.latest_tables(CURRENT_TABLE)[t].paths) <= 2 for t in ("files", "quarantine"))
+    assert sorted((r.listing_id, r.month, r.occupancy) for r in current_monthly(store).collect()) == [
+        (10, "2023-11", 0.8), (11, "2023-08", 0.9), (11, "2023-11", 0.4), (12, "2023-12", 0.3)]
+    assert quarantined_lines(store).count() == 3

@@ -1,8 +1,7 @@
 """Current tables kept up to date from new deliveries.
 
-A delivered file is applied once: each current table keeps the list of
-files it has merged, and a merge reads only rows of files not yet in that
-list. Merging is a keyed aggregation that keeps the newest row per key
+Each current table keeps the names and content digests of the files it has
+merged, and a merge takes only files that are new or have changed. Merging is a keyed aggregation that keeps the newest row per key
 (latest file time, then greater file name, then greater line), which is
 idempotent and independent of the order files are merged in, so replaying
 a merge after a failure cannot change the result.
@@ -11,7 +10,7 @@ a merge after a failure cannot change the result.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +26,6 @@ MONTHLY_CURRENT_COLUMNS = ["listing_id", "month"] + [c for c in cleaning.MONTHLY
                                                      if c not in ("listing_id", "date")]
 
 
-def new_files(rows: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Rows of files not merged before."""
-    if applied is None:
-        return rows
-    return rows.join(applied.select("source_file").distinct(), "source_file", "left_anti")
-
-
 def file_digests(rows: DataFrame) -> DataFrame:
     """`source_file` and a `digest` of the file's lines, whatever their order."""
     return rows.groupBy("source_file").agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("digest"))
@@ -108,13 +100,18 @@ class CurrentTable:
         self.apply(None if afresh else handles, to_candidates(fresh), fresh_files)
         return self.read()
 
-    def apply(self, handles, candidates: DataFrame, fresh_files: DataFrame) -> None:
-        """Merge candidates of newly applied files and publish the new version."""
-        carry = {"files": handles["files"]} if handles else {}
+    def apply(self, handles, candidates: DataFrame, fresh_files: DataFrame,
+              appended: Mapping[str, DataFrame] | None = None) -> None:
+        """Merge candidates of newly applied files and publish the new version.
+
+        Rows of `appended` tables are added to those tables in the same commit.
+        """
+        added = {**(appended or {}), "files": fresh_files}
+        carry = {name: handles[name] for name in added if handles and name in handles}
         if self.part_by is None:
             previous = handles["rows"].read() if handles else None
             merged = merge_latest(previous, candidates, self.keys, self.columns)
-            self.store.publish(self.name, {"rows": merged, "files": fresh_files}, carry=carry)
+            self.store.publish(self.name, {"rows": merged, **added}, carry=carry)
             return
         touched = sorted(r[0] for r in candidates.select(self.part_by).distinct().collect())
         if not all(v is not None and SAFE_PART_VALUE.match(str(v)) for v in touched):
@@ -127,8 +124,10 @@ class CurrentTable:
         merged = merge_latest(previous, candidates, self.keys, self.columns).withColumn(PART, F.col(self.part_by))
         if kept:
             carry["rows"] = kept
-        self.store.publish(self.name, {"rows": merged, "files": fresh_files}, carry=carry,
-                           partition_by={"rows": [PART]}, parts={"rows": [f"{PART}={v}" for v in touched]})
+        # With no row at all, the empty table itself is recorded.
+        parts = {"rows": [f"{PART}={v}" for v in touched]} if touched or kept else {}
+        self.store.publish(self.name, {"rows": merged, **added}, carry=carry,
+                           partition_by={"rows": [PART]}, parts=parts)
 
     def read(self) -> DataFrame:
         rows, _ = self.current()

@@ -1,8 +1,9 @@
 """Applying newly delivered listing and monthly files to the published warehouse.
 
-The incremental warehouse is a versioned set that remembers which files
-it has applied and which monthly rows still wait for their listing. A
-refresh reads only files not applied before, cleans them, and appends:
+The incremental warehouse is a versioned set that remembers the names and
+content digests of the files it has applied and which monthly rows still
+wait for their listing. A refresh cleans only files not applied before and
+appends:
 
 * new country names and months get keys after the current largest key,
   so every key already published stays valid;
@@ -11,10 +12,16 @@ refresh reads only files not applied before, cleans them, and appends:
   whose listing has just arrived) are appended to the monthly fact;
   the rest wait for a later refresh.
 
+If a file applied before has changed, appending can't take back its old
+rows: the listing dimension and the monthly fact are then written anew from
+all files, with the published keys kept. That needs every applied file to be
+among the inputs.
+
 Appended tables are committed as the previous parts plus one new part, so
-a refresh writes only new rows. The row multiset of every table equals a
-full rebuild's; only the numbering of keys differs, since a full rebuild
-renumbers in sorted order.
+a refresh writes only new rows. The row multiset of the listing dimension
+and of every fact equals a full rebuild's; only the numbering of keys
+differs, since a full rebuild renumbers in sorted order, and a country or
+month that no row uses any longer keeps its key.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewell.functions import month_start
 from tidewell.operators import surrogate_keys
 from tidewell.plans import cleaning
-from tidewell.plans.incremental import new_files
+from tidewell.plans.incremental import file_digests
 from tidewell.plans.warehouse import Staged, Warehouse, dim_listing, fact_monthly
 from tidewell.sources.raw import RawInputs
 from tidewell.sources.store import VersionedStore
@@ -36,9 +43,16 @@ SUMMARY_SCHEMA = StructType([StructField("table_name", StringType()), StructFiel
 APPENDED = ("country", "date", "airbnb_listing", "monthly_airbnb")
 
 
-def _files(raw: RawInputs) -> DataFrame:
-    return (raw.listing_rows.select("source_file").unionByName(raw.monthly_rows.select("source_file"))
-            .distinct())
+def _unapplied(rows: DataFrame, applied: DataFrame) -> tuple[DataFrame, bool]:
+    """Digests of the files that are new or have changed, and whether any has changed."""
+    files = file_digests(rows)
+    fresh = files.join(applied, ["source_file", "digest"], "left_anti")
+    changed = not fresh.join(applied, "source_file", "left_semi").isEmpty()
+    if changed:
+        gone = applied.join(files, "source_file", "left_anti").first()
+        if gone is not None:
+            raise ValueError(f"a file has changed, but {gone['source_file']} is no longer there to rebuild from")
+    return fresh, changed
 
 
 def bootstrap(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataFrame:
@@ -48,7 +62,10 @@ def bootstrap(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> Dat
     listings = cleaning.clean_listing_rows(raw.listing_rows)
     waiting = (cleaning.clean_monthly_rows(raw.monthly_rows)
                .join(cleaning.listing_ids(listings), "listing_id", "left_anti"))
-    _, counts = store.publish(SET, {**wh.tables(), "applied_files": _files(raw), "waiting_monthly": waiting})
+    _, counts = store.publish(SET, {**wh.tables(), "waiting_monthly": waiting,
+                                    "listing_files": file_digests(raw.listing_rows),
+                                    "monthly_files": file_digests(raw.monthly_rows)})
+    wh.release()
     return spark.createDataFrame([(t, counts[t]) for t in wh.tables()], SUMMARY_SCHEMA)
 
 
@@ -61,24 +78,30 @@ def _extend_keys(current: DataFrame, candidates: DataFrame, value: str, key: str
 
 
 def refresh(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataFrame:
-    """Apply files not applied before; report rows added per warehouse table."""
-    paths = store.latest_paths(SET)
-    if not paths:
+    """Apply new and changed files; report rows added per warehouse table.
+
+    After a changed file the number is the growth of the table, which is
+    negative if the table has shrunk.
+    """
+    handles = store.latest_tables(SET)
+    if not handles:
         return bootstrap(spark, raw, store)
-    tables = store.latest(SET)
-    applied = tables["applied_files"]
-    new_listing_rows = new_files(raw.listing_rows, applied)
-    new_monthly_rows = new_files(raw.monthly_rows, applied)
-    fresh_files = (new_listing_rows.select("source_file").unionByName(new_monthly_rows.select("source_file"))
-                   .distinct())
-    if fresh_files.isEmpty():
+    tables = {name: handle.read() for name, handle in handles.items()}
+    listing_files, listings_changed = _unapplied(raw.listing_rows, tables["listing_files"])
+    monthly_files, monthly_changed = _unapplied(raw.monthly_rows, tables["monthly_files"])
+    if listing_files.isEmpty() and monthly_files.isEmpty():
         return spark.createDataFrame([(t, 0) for t in APPENDED], SUMMARY_SCHEMA)
 
-    new_listings = cleaning.clean_listing_rows(new_listing_rows)
-    waiting = tables["waiting_monthly"]
-    monthly = cleaning.clean_monthly_rows(new_monthly_rows).unionByName(waiting)
-    known = cleaning.listing_ids(tables["airbnb_listing"].select("listing_id")
-                                 .unionByName(new_listings.select("listing_id")))
+    rebuild = listings_changed or monthly_changed
+    if rebuild:
+        listing_files, monthly_files = file_digests(raw.listing_rows), file_digests(raw.monthly_rows)
+    new_listings = cleaning.clean_listing_rows(raw.listing_rows.join(listing_files, "source_file", "left_semi"))
+    monthly = cleaning.clean_monthly_rows(raw.monthly_rows.join(monthly_files, "source_file", "left_semi"))
+    known = new_listings.select("listing_id")
+    if not rebuild:
+        monthly = monthly.unionByName(tables["waiting_monthly"])
+        known = known.unionByName(tables["airbnb_listing"].select("listing_id"))
+    known = cleaning.listing_ids(known)
     matched = monthly.join(known, "listing_id", "left_semi")
     still_waiting = monthly.join(known, "listing_id", "left_anti")
 
@@ -98,14 +121,14 @@ def refresh(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataF
     listing_delta = dim_listing(delta, countries)
     fact_delta = fact_monthly(delta, countries, all_dates)
 
-    carry = {t: paths[t] for t in ("country", "date", "airbnb_listing", "monthly_airbnb",
-                                   "weather_normals", "tourism")}
     new_tables = {"country": new_countries, "date": new_dates, "airbnb_listing": listing_delta,
-                  "monthly_airbnb": fact_delta,
-                  "applied_files": applied.unionByName(fresh_files),
-                  "waiting_monthly": still_waiting}
-    _, counts = store.publish(SET, new_tables, carry=carry)
-    return spark.createDataFrame([(t, counts[t]) for t in APPENDED], SUMMARY_SCHEMA)
+                  "monthly_airbnb": fact_delta, "waiting_monthly": still_waiting,
+                  "listing_files": listing_files, "monthly_files": monthly_files}
+    carried = ["country", "date", "weather_normals", "tourism"]
+    if not rebuild:
+        carried += ["airbnb_listing", "monthly_airbnb", "listing_files", "monthly_files"]
+    _, counts = store.publish(SET, new_tables, carry={t: handles[t] for t in carried})
+    return spark.createDataFrame([(t, counts[t] - handles[t].rows) for t in APPENDED], SUMMARY_SCHEMA)
 
 
 def read_incremental_warehouse(store: VersionedStore) -> Warehouse:

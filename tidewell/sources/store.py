@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# An appended table with this many parts is rewritten as one at its next append.
+MAX_PARTS = 32
+
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()),
     StructField("table_name", StringType()),
@@ -96,14 +99,20 @@ class VersionedStore:
         `carry` adds already-written, immutable parts (paths, or a table of an
         earlier version) to a table of the new version: appending to a large
         table writes only the new rows, and re-publishing unchanged data
-        writes nothing. `parts` records a partitioned table by its partition
+        writes nothing. An earlier table that has gathered `MAX_PARTS` parts is
+        written again together with its new rows, so parts stay few. `parts` records a partitioned table by its partition
         folders (relative paths) rather than by its root, so a later version
         can carry some partitions and replace others.
         """
         version = new_version_id()
         counts: dict[str, int] = {}
         records = []
-        for table, carried in (carry or {}).items():
+        tables, carry = dict(tables), dict(carry or {})
+        for table, carried in list(carry.items()):
+            if isinstance(carried, PublishedTable) and table in tables and len(carried.paths) >= MAX_PARTS:
+                tables[table] = carried.read().unionByName(tables[table], allowMissingColumns=True)
+                del carry[table]
+        for table, carried in carry.items():
             if isinstance(carried, PublishedTable):
                 schema, paths, rows = carried.schema, carried.paths, carried.rows
                 if rows is not None:

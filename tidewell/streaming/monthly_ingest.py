@@ -5,8 +5,9 @@ New files in a landing folder are read as a file stream in arrival
 cleaning go to a quarantine table and the rest are upserted into the
 current monthly table, one row per (listing, month) holding the newest
 delivery. Progress is kept in a checkpoint folder, and every merge is
-keyed by the batch's files, so a batch replayed after a stop is applied
-once: the current table ends the same whether or not the job was stopped.
+committed together with the quarantine and the list of applied files, so a
+batch replayed after a stop is applied once: both tables end the same
+whether or not the job was stopped.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ MONTHLY_LINE_SCHEMA = StructType([
 ])
 
 CURRENT_TABLE = "stream_current_monthly"
-QUARANTINE_TABLE = "stream_quarantine"
+QUARANTINE_TABLE = "quarantine"
 
 
 def stream_bad_lines(batch: DataFrame) -> DataFrame:
@@ -56,21 +57,28 @@ def stream_bad_lines(batch: DataFrame) -> DataFrame:
 def apply_batch(store: VersionedStore, batch: DataFrame) -> None:
     """Upsert one micro-batch into the current table and quarantine its bad lines.
 
-    Files the table has already applied are skipped, so a replayed batch
-    changes nothing; only the data months the batch touches are rewritten.
+    Both tables and the list of applied files change in one commit. What was
+    applied before, by file name and content, is skipped, so a replayed batch
+    changes nothing, while further lines of a known file are merged. Only the
+    data months the batch touches are rewritten.
     """
     current = incremental.CurrentTable(store, CURRENT_TABLE, ["listing_id", "month"],
                                        incremental.MONTHLY_CURRENT_COLUMNS, part_by="month")
     handles = store.latest_tables(CURRENT_TABLE)
-    files = handles["files"].read() if handles else None
-    fresh = incremental.new_files(batch, files)
-    fresh_files = fresh.select("source_file").distinct()
-    if fresh_files.isEmpty():
-        return
-    quarantine = store.latest_tables(QUARANTINE_TABLE)
-    carry = {QUARANTINE_TABLE: quarantine[QUARANTINE_TABLE]} if quarantine else {}
-    store.publish(QUARANTINE_TABLE, {QUARANTINE_TABLE: stream_bad_lines(fresh)}, carry=carry)
-    current.apply(handles, incremental.monthly_candidates(fresh), fresh_files)
+    batch = batch.persist()
+    try:
+        files = incremental.file_digests(batch)
+        if handles:
+            files = files.join(handles["files"].read(), ["source_file", "digest"], "left_anti")
+        if files.isEmpty():
+            return
+        fresh = batch.join(files, "source_file", "left_semi")
+        bad = stream_bad_lines(fresh)
+        if handles:
+            bad = bad.join(handles[QUARANTINE_TABLE].read(), ["source_file", "line_no"], "left_anti")
+        current.apply(handles, incremental.monthly_candidates(fresh), files, {QUARANTINE_TABLE: bad})
+    finally:
+        batch.unpersist()
 
 
 def monthly_stream(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
@@ -104,3 +112,8 @@ def current_monthly(store: VersionedStore) -> DataFrame:
     """The current monthly table the ingest maintains."""
     tables = store.latest(CURRENT_TABLE)
     return tables["rows"].select(*incremental.MONTHLY_CURRENT_COLUMNS, "file_mtime")
+
+
+def quarantined_lines(store: VersionedStore) -> DataFrame:
+    """`(source_file, line_no, reason)` of every line the ingest could not take."""
+    return store.latest(CURRENT_TABLE)[QUARANTINE_TABLE]
