@@ -7,6 +7,7 @@ import numpy as np
 from tidewell.llm.arrow_text import mixed
 
 KEYS_PER_BUCKET = 4
+SEEDS_AT_ONCE = 256
 
 
 def _hash(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
@@ -30,11 +31,14 @@ def build(keys: np.ndarray) -> np.ndarray:
     taken, seeds = np.zeros(n, bool), np.zeros(len(counts), np.int64)
     for bucket in np.argsort(-counts, kind="stable")[:(counts > 1).sum()].tolist():
         own = keys[order[begins[bucket]:begins[bucket] + counts[bucket]]]
-        for seed in range(2, 2**31):
-            slots = _hash(own, seed) % np.uint64(n)
-            if not taken[slots].any() and len(set(slots.tolist())) == len(own):
+        for first in range(2, 2**31, SEEDS_AT_ONCE):
+            slots = (_hash(own[None], np.arange(first, first + SEEDS_AT_ONCE)[:, None]) % np.uint64(n)).astype(np.int64)
+            ordered = np.sort(slots, 1)
+            fits = ~taken[slots].any(1) & (ordered[:, 1:] != ordered[:, :-1]).all(1)
+            if fits.any():
                 break
-        taken[slots], seeds[bucket] = True, seed
+        chosen = int(fits.argmax())
+        taken[slots[chosen]], seeds[bucket] = True, first + chosen
     single = np.flatnonzero(counts == 1)
     seeds[single] = -1 - np.flatnonzero(~taken)[:len(single)]
     return seeds
