@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark import Broadcast
@@ -34,6 +34,17 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _KnownWords(dict):
+    """The ids of words; those of a new word are worked out when it is first asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        return self.learn(word)
+
+
 class WordEncoder:
     """The ids that the library gives for a text, taken word by word where words don't affect each other.
 
@@ -48,53 +59,48 @@ class WordEncoder:
         self.library.encode_special_tokens = True
         plain, joined = (self._whole("b c") == self._whole("b") + self._whole(x) for x in ("c", " c"))
         self.spaces = "dropped" if plain and self._whole(" \n ") == b"" else "joined" if joined else "other"
-        self.bytes = _byte_letters()
-        self.words: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self.letters = _byte_letters()
+        self.split = self.library.model.tokenize
+        self.written = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
+        self.words = _KnownWords(lambda word: self._learn(word, ""))
+        self.spaced = _KnownWords(lambda word: self._learn(word, " "))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, word: str, space: str) -> bytes:
-        """Latin letters only: one unit of the model, so its normaliser and splitter can be left out."""
-        if self.spaces == "dropped":
-            word = word.lower()
-        unit = "".join(map(self.bytes.__getitem__, (space + word).encode()))
-        return np.array([t.id for t in self.library.model.tokenize(unit)], "<u4").tobytes()
-
     def _learn(self, word: str, space: str) -> bytes:
+        known = self.spaced if space else self.words
         bare = word.rstrip(_MARKS)
-        if bare and bare.isalpha() and max(bare) < "Ā":
-            if bare == word:
-                ids = self._letters(word, space)
-            else:
-                ids = self._known([bare], space)[0] + self._known([word[len(bare):]], "")[0]
-        else:
+        if not bare.isalpha() or not bare.isascii() and max(bare) > "ÿ":
             ids = self._whole(space + word)
-        (self.spaced if space else self.words)[word] = ids
+        elif len(bare) < len(word):
+            # Not kept: the word and the marks are.
+            return known[bare] + self.words[word[len(bare):]]
+        else:
+            # Latin letters only: one unit of the model, so its normaliser and splitter can be left out.
+            unit = word.lower() if self.spaces == "dropped" else word
+            if space or not unit.isascii():
+                unit = "".join([self.letters[b] for b in (space + unit).encode()])
+            ids = b"".join([self.written[t.id] for t in self.split(unit)])
+        known[word] = ids
         return ids
 
-    def _known(self, words: list[str], space: str) -> list[bytes]:
-        found = list(map((self.spaced if space else self.words).get, words))
-        if None in found:
-            found = [self._learn(w, space) if ids is None else ids for w, ids in zip(words, found)]
-        return found
-
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers, without special tokens."""
         if len(self.words) + len(self.spaced) > CACHED_WORDS:
             self.words.clear()
             self.spaced.clear()
         if self.spaces == "dropped":
-            return b"".join(self._known(text.replace("\n", " ").split(" "), ""))
+            return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
         lines = [line.split(" ") for line in text.split("\n")]
         if self.spaces == "other" or any("" in line for line in lines):
             return self._whole(text)
         parts: list[bytes] = []
         for line in lines:
-            parts += [*self._known(["\n"], "")] * bool(parts)
-            parts += self._known(line[:1], "")
-            parts += self._known(line[1:], " ")
+            if parts:
+                parts.append(self.words["\n"])
+            parts.append(self.words[line[0]])
+            parts += map(self.spaced.__getitem__, line[1:])
         return b"".join(parts)
 
 
