@@ -1,5 +1,6 @@
-"""Command line: run a job over a folder of raw input tables.
+"""Command line: import delivered files, or run a job over a folder of raw input tables.
 
+    python -m tidewell import /data/deliveries /data/raw
     python -m tidewell refresh /data/raw
     python -m tidewell report occupancy_by_rating /data/raw --country Belpolenne --room-type entire_home
     python -m tidewell job late_monthly_arrivals /data/raw --show 20
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from tidewell import jobs
 from tidewell.plans import reports
+from tidewell.plans.deliveries import import_deliveries
 from tidewell.session import configure
 
 REPORT_FILTERS = {
@@ -31,6 +33,9 @@ REPORT_FILTERS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidewell")
     sub = parser.add_subparsers(dest="command", required=True)
+    files = sub.add_parser("import", help="write the raw input tables from delivered workbooks and CSV files")
+    files.add_argument("files_dir")
+    files.add_argument("raw_dir")
     refresh = sub.add_parser("refresh", help="stage, publish the warehouse and count the reports")
     refresh.add_argument("raw_dir")
     report = sub.add_parser("report", help="one dashboard report with optional slices")
@@ -42,12 +47,14 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="any job of tidewell.jobs by name")
     job.add_argument("name")
     job.add_argument("raw_dir")
-    for p in (refresh, report, job):
+    for p in (files, refresh, report, job):
         p.add_argument("--show", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName("tidewell").getOrCreate())
-    if args.command == "refresh":
+    if args.command == "import":
+        df = import_deliveries(spark, args.files_dir, args.raw_dir)
+    elif args.command == "refresh":
         df = jobs.refresh_end_to_end(spark, args.raw_dir)
     elif args.command == "report":
         slices = {k: getattr(args, k) for k in REPORT_FILTERS[args.name] if getattr(args, k) is not None}

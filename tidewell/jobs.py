@@ -290,6 +290,11 @@ def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.export_reports_json(spark, warehouse(spark, raw_dir), export_store(spark))
 
 
+def export_staged_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the four staged tables as CSV files."""
+    return publish.export_staged_csv(spark, staged(spark, raw_dir), export_store(spark))
+
+
 def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw inputs to staged tables, the published warehouse and the five reports."""
     return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),
