@@ -86,7 +86,8 @@ def violates(declared: str, c: Column) -> Column:
     if t.startswith("DECIMAL"):
         p, s = (int(x) for x in t[t.index("(") + 1:t.index(")")].split(","))
         rounded = F.round(c.try_cast("decimal(38,12)"), s)
-        too_big = F.abs(rounded) >= F.lit(10 ** (p - s)).cast("decimal(38,0)")
+        # A limit of 38 digits would leave the comparison no decimals and round 999.99 up to 1000.
+        too_big = F.abs(rounded) >= F.lit(10 ** (p - s)).cast("decimal(20,0)")
         return c.isNotNull() & ~F.isnan(c) & (rounded.isNull() | too_big)
     if t == "BIGINT":
         return c.isNotNull() & (F.isnan(c) | (c != F.floor(c)) | (c >= F.lit(2.0 ** 63)) | (c < F.lit(-(2.0 ** 63))))
