@@ -31,6 +31,15 @@ def test_likeness():
     assert likeness(fingerprint(""), fingerprint("")) == 1 and likeness(fingerprint(""), fingerprint("a")) == 0
 
 
+def test_long_texts_keep_every_anchor():
+    text, passage = made_up(6, 60_000), made_up(7, 300)
+    other = made_up(8, 30_000) + passage + made_up(9, 30_000)
+    assert {int(h) for _, h in fingerprint(text)} == {int(h) for _, h in anchors(text)}
+    shared = len(anchors(passage))
+    found = likeness(fingerprint(text[:30_000] + passage + text[30_000:]), fingerprint(other))
+    assert found >= 2 * shared / (len(anchors(text)) + len(anchors(other)) + 2 * shared) > 0
+
+
 def test_edit_report(spark):
     texts = [made_up(i, random.Random(i).choice([0, 1, 3, 19, 20, 21, 300, 2000])) for i in range(300)] + [None]
     rows = [(i * 37 % 1009, t, "x") for i, t in enumerate(texts)] + [(None, "abcdefgh", "")]

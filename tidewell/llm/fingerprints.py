@@ -3,12 +3,13 @@
 A stretch of characters is an anchor if the smallest of its inner stretches
 stands at its beginning or end. That depends on the stretch alone, not on
 what surrounds it, so an edit changes only the anchors that it touches. A
-fingerprint keeps the anchors with the lowest hashes, with their places.
+fingerprint is all of a text's different anchors, with their places.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.arrow_text import mixed, small_batches
-from tidewell.llm.storage import stored
 
 LENGTH, INNER = 20, 8
-ANCHORS = 64
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,28 +46,25 @@ def anchors(text: str) -> np.ndarray:
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """The ANCHORS different anchors with the lowest hashes, each at its first place, in the order of the text."""
+    """All different anchors, each at its first place, in the order of the text."""
     found = anchors(text)
     _, first = np.unique(found[:, 1], return_index=True)
-    return found[np.sort(first[:ANCHORS])]
+    return found[np.sort(first)]
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """The share of anchors that two texts have in common at matching places, from 0 to 1.
 
-    It is estimated from the lowest hashes of both together. Places match if
-    they are shifted about as much as most are. Two empty texts are alike.
+    Places match if they are shifted about as much as most are. Two empty
+    texts are alike.
     """
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    both = np.union1d(one[:, 1], other[:, 1])
-    if max(len(one), len(other)) >= ANCHORS:
-        both = both[:ANCHORS]
     _, mine, theirs = np.intersect1d(one[:, 1], other[:, 1], assume_unique=True, return_indices=True)
     shift = one[mine, 0].astype(np.int64) - other[theirs, 0].astype(np.int64)
     reach = LENGTH + max(one[:, 0].max(), other[:, 0].max()) / 8
-    common = int((np.abs(shift - np.median(shift)) <= reach)[one[mine, 1] <= both[-1]].sum()) if len(shift) else 0
-    return 2 * common / (len(both) + common)
+    common = int((np.abs(shift - np.median(shift)) <= reach).sum()) if len(shift) else 0
+    return 2 * common / (len(one) + len(other) - len(shift) + common)
 
 
 def _written(found: np.ndarray) -> bytes:
@@ -90,6 +86,22 @@ def _compared(rows: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], [c.split()[0] for c in _RESULT.split(", ")])
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Parts of consecutive rows by doc_id and text, each ending with a copy of the row that follows it."""
+    ids = rows.select("doc_id").repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    firsts = ids.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.min(F.struct("doc_id")).alias("first")).orderBy("part").collect()
+    parts = max(1, len(firsts))
+    starts = F.from_json(F.lit(json.dumps([r.first.doc_id for r in firsts])), "array<long>")
+    # A binary search for the last part that starts at or before the row's doc_id.
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(parts.bit_length()))))
+    part = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step) <= F.col("doc_id"), at + step).otherwise(at))
+    dealt = rows.withColumn("part", part)
+    following = dealt.where(F.col("doc_id").eqNullSafe(F.get(starts, F.col("part")))).groupBy("part", "doc_id").agg(F.min("text").alias("text"))
+    everything = dealt.withColumn("follows", F.lit(False)).unionByName(
+        following.withColumns({"part": (F.col("part") + parts - 1) % parts, "follows": F.lit(True)}))
+    return everything.repartitionById(parts, "part").sortWithinPartitions("follows", "doc_id", "text").select("doc_id", "text")
+
+
 def edit_report(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, and compare it with an edited version and with the next text.
 
@@ -103,35 +115,11 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     rows = small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
 
-    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
-        names = [c.split()[0] for c in _RESULT.split(", ")]
-
-        def full(part: pa.RecordBatch, kind: str, texts: list[str | None]) -> pa.RecordBatch:
-            return pa.record_batch([*part.columns, pa.array([kind] * len(part), pa.string()), pa.array(texts, pa.string())], [*names, "kind", "text"])
-
-        for batch in batches:
-            own = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            first = first or own[0]
-            chain = [last, *own] if last else own
-            done = _compared([(doc_id, text, after) for (doc_id, text), (_, after) in zip(chain, chain[1:])])
-            yield full(done, "done", [None] * len(done))
-            last = chain[-1]
-        if last:
-            for kind, (doc_id, text) in (("first", first), ("last", last)):
-                part = pa.record_batch([pa.array([doc_id], pa.int64()), *(pa.nulls(1, t) for t in done.schema.types[1:])], names)
-                yield full(part, kind, [text])
-
-    pieces = stored(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                    .mapInArrow(in_order, _RESULT + ", kind string, text string").withColumn("part", F.spark_partition_id()), "fingerprints")
-    borders = pieces.where("kind != 'done'").selectExpr("kind", "part", "doc_id", "text")
-    order = borders.where("kind = 'first'").selectExpr("part", "coalesce(lead(part) OVER (ORDER BY part), min(part) OVER ()) AS next_part")
-    following = borders.where("kind = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
-    ends = borders.where("kind = 'last'").join(order, "part").join(following, "next_part").select("doc_id", "text", "following")
-
-    def at_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
         for batch in batches:
-            yield _compared(list(zip(*(c.to_pylist() for c in batch.columns))))
+            chain = last + list(zip(*(c.to_pylist() for c in batch.columns)))
+            yield _compared([(doc_id, text, after) for (doc_id, text), (_, after) in zip(chain, chain[1:])])
+            last = chain[-1:]
 
-    everything = pieces.where("kind = 'done'").drop("kind", "text", "part").unionByName(ends.mapInArrow(at_borders, _RESULT))
-    return everything.withColumns({name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")})
+    return _in_order(rows).mapInArrow(compared, _RESULT).withColumns({name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")})
