@@ -50,6 +50,20 @@ def test_random_strings_are_told_from_identifiers(spark, ratios):
     assert len(found & set(range(200))) >= 195 and not found - set(range(200))
 
 
+def test_short_random_strings_and_those_without_digits(spark, ratios):
+    draw = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    secrets = ["".join(draw.choices(letters, k=k)) for k in (12, 16, 20, 32) for _ in range(50)]
+    secrets += ["".join(draw.choices(letters + "0123456789", k=k)) for k in (12, 16, 17, 18, 19) for _ in range(40)]
+    ordinary = ["mentshipportdata", "settingversionmentdataloading", "USERNAME_DATASET", "loading/version/username/dataset", "GetUserNameDataSet", "versionment-loading-portname"]
+    ordinary += ["".join(draw.choices("0123456789", k=k)) for k in (8, 12, 16, 20, 30) for _ in range(20)]
+    ordinary += ["2024-01-15", "2024/01/15", "-" * 40, "_" * 40, "/" * 12, "x" * 30, letters[:26]]
+    rows = [(i, f"see {t} now") for i, t in enumerate(secrets + ordinary)]
+    found = {r.row.doc_id for r in scanned(spark.createDataFrame(rows, "doc_id long, text string"), ratios).collect() if [KINDS[s.kind] for s in r.secrets] == ["random"]}
+    assert len(found & set(range(400))) >= 380
+    assert [rows[i][1] for i in sorted(found - set(range(400)))] == []
+
+
 def test_redaction(spark, ratios):
     rows = [(1, "é token=abcdefgh12 end"), (2, None), (3, "clean"), (4, "token=" + "0123456789abcdef" * 2)]
     got = redacted(scanned(spark.createDataFrame(rows, "doc_id long, text string"), ratios))

@@ -21,8 +21,9 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-# A whole run of the alphabet with 20 characters or more, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}"
+JOINTS = "_-/+"
+# A whole run of the alphabet, as long as an assigned value must be; the models decide on all of them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}"
 # Report a string if it is e^14, about a million, times as likely to be random: secrets are that rare among words.
 EVIDENCE = 14.0
 SAMPLE_TEXTS = 400
@@ -64,14 +65,23 @@ def samples_from(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
     """Labelled strings: random ones from a hash function, ordinary ones from the documents.
 
     At most `texts` documents, chosen by the hash of their doc_id, lend their
-    words, single and joined by an underscore or a hyphen.
+    words: joined by each of JOINTS, in capitals, and in camel case. Numbers of
+    any digits, rows of one character and the alphabet itself are ordinary too.
     """
     ids = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
-    words = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select(
-        F.explode(F.regexp_extract_all(F.regexp_replace("text", "[ .,]+", "_"), F.lit("[A-Za-z]+(?:[_-][A-Za-z]+){0,2}|[0-9]+"), F.lit(0))).alias("text"))
+    gaps = "[ .,]+"
+    styles = F.array(*(F.regexp_replace("text", gaps, joint) for joint in JOINTS), F.regexp_replace(F.upper("text"), gaps, "_"), F.regexp_replace(F.initcap("text"), gaps, ""))
+    words = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select(F.explode(styles).alias("text")).select(
+        F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]+(?:[_+/-][A-Za-z]+){0,2}|[0-9]+"), F.lit(0))).alias("text"))
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     random = docs.sparkSession.range(texts).select(F.explode(F.array(F.rtrim(F.base64(digest), F.lit("=")), F.lower(F.hex(digest)))).alias("text"))
-    return words.withColumn("random", F.lit(False)).unionByName(random.withColumn("random", F.lit(True)))
+    number = F.conv(F.left(F.hex(digest), F.lit(16)), 16, 10)
+    numbers = docs.sparkSession.range(texts).select(F.explode(F.array(number, *(
+        F.regexp_replace(number, "^(....)(..)(..)", f"$1{joint}$2{joint}$3{joint}") for joint in JOINTS))).alias("text"))
+    rows = docs.sparkSession.range(1).select(F.explode(F.concat(
+        F.array(*(F.lit(c * 200) for c in ALPHABET)), F.array_repeat(F.lit(ALPHABET), 50))).alias("text"))
+    ordinary = words.unionByName(numbers).unionByName(rows)
+    return ordinary.withColumn("random", F.lit(False)).unionByName(random.withColumn("random", F.lit(True)))
 
 
 def _randomness(text: Column, ratios: list[float]) -> Column:
