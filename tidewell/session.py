@@ -28,16 +28,15 @@ def shared_root(spark: SparkSession) -> str:
 
     The cluster names a shared, fault-tolerant folder in
     `spark.checkpoint.dir`; everything written there survives the loss of
-    any executor. Where it is unset, a session that runs on one machine
-    (`local[*]`) gets a new temporary folder; on a cluster the jobs refuse
-    to fall back to a machine-local folder.
+    any executor. The setting is fixed when the session starts. Where it is
+    unset, the context's own checkpoint folder serves, and a session that
+    runs on one machine (`local[*]`) and has none gets a new temporary one;
+    on a cluster the jobs refuse to fall back to a machine-local folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.split("[")[0] == "local":
-        folder = tempfile.mkdtemp(prefix="tidewell-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for published tables")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/") + "/tidewell"
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for published tables")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidewell-"))
+    return (folder or context.getCheckpointDir()).rstrip("/") + "/tidewell"
