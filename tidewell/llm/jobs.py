@@ -1,7 +1,7 @@
 """The text jobs: each takes a session and the folder of input tables.
 
 The tables are Parquet, `<folder>/<name>.parquet`: `documents` (doc_id,
-text), `labels` (doc_id, quality), `pages` (page_id, url) and `embeddings`
+text), `labels` (doc_id, quality, toxic), `pages` (page_id, url) and `embeddings`
 (vec_id, embedding). Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -21,6 +21,7 @@ from tidewell.llm.near_vectors import near_vector_groups
 from tidewell.llm.packing import pack_documents
 from tidewell.llm.shards import balanced_shards
 from tidewell.llm.token_files import read_token_files, write_token_files
+from tidewell.llm.toxicity import toxicity_scores
 from tidewell.llm.url_rules import judge_urls, site_rule, word_rule
 
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -63,6 +64,11 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     return resampled(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity by what is labelled toxic."""
+    return toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the site list, then by words in its URL."""
     rules = [site_rule(*r) for r in SITE_RULES] + [word_rule(w, "block") for w in BLOCKED_WORDS]
