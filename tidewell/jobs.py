@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.plans import analytics, audits, checks, cleaning, incremental, models, publish, reports
+from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, models, publish, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -285,6 +285,11 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.publish_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
 
 
+def load_declared_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the warehouse under its declared types and keys; count loaded and rejected rows."""
+    return declared.load_declared_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
+
+
 def export_reports_json(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Export the five reports of a freshly built warehouse as JSON."""
     return publish.export_reports_json(spark, warehouse(spark, raw_dir), export_store(spark))

@@ -9,6 +9,7 @@ their size in bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -113,14 +114,17 @@ def _country_lookup(countries: DataFrame) -> DataFrame:
     return countries.select(F.col("country_name").alias("_country"), "country_id")
 
 
-def dim_listing(staged: Staged, countries: DataFrame) -> DataFrame:
-    """One row per staged listing row with its country key (null if unknown)."""
+def dim_listing(staged: Staged, countries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per staged listing row with its country key (null if unknown).
+
+    `keep` names further staged columns that stay.
+    """
     joined = staged.listings.join(_country_lookup(countries), F.col("country") == F.col("_country"), "left")
     return joined.select(
         "listing_id", "listing_name", "city", "country_id", "listing_type", "room_type",
         F.col("currency").alias("currency_code"), F.col("guests").alias("guest_count"),
         F.col("bedrooms").alias("bedroom_count"), "cancellation_policy", "rating_overall",
-        "ttm_revenue", "ttm_avg_rate")
+        "ttm_revenue", "ttm_avg_rate", *keep)
 
 
 WEATHER_MEASURES = ["mean_temp", "min_temp", "max_temp", "precipitation", "hours_of_sunshine"]
@@ -150,10 +154,11 @@ MONTHLY_FACT_COLUMNS = ["listing_id", "date_id", "country_id", "vacant_days", "r
                         "avg_length_of_stay", "occupancy", "rate_avg", "native_revenue"]
 
 
-def fact_monthly(staged: Staged, countries: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_monthly(staged: Staged, countries: DataFrame, dates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per reconciled monthly row with listing, date and country keys.
 
-    The null date matches the null-date row of the date dimension.
+    The null date matches the null-date row of the date dimension. `keep` names
+    further staged columns that stay.
     """
     rows = staged.monthly.withColumn("_date", month_start(F.col("date")))
     d = dates.select(F.col("date_actual").alias("_date_actual"), "date_id")
@@ -161,7 +166,7 @@ def fact_monthly(staged: Staged, countries: DataFrame, dates: DataFrame) -> Data
                   .join(_country_lookup(countries), F.col("country") == F.col("_country"), "left"))
     return joined.select(
         "listing_id", "date_id", "country_id", "vacant_days", "reserved_days",
-        F.col("length_of_stay_avg").alias("avg_length_of_stay"), "occupancy", "rate_avg", "native_revenue")
+        F.col("length_of_stay_avg").alias("avg_length_of_stay"), "occupancy", "rate_avg", "native_revenue", *keep)
 
 
 # --------------------------------------------------------------------------- the set

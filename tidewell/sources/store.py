@@ -24,12 +24,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 # An appended table with this many parts is rewritten as one at its next append.
 MAX_PARTS = 32
 
+# How tables are written and read back in each format, so that text comes back exactly; only CSV's empty text reads as null.
+FORMATS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": "false"},
+    "csv": {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+}
+
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()),
     StructField("table_name", StringType()),
     StructField("path", StringType()),
     StructField("row_count", LongType()),
     StructField("schema", StringType()),
+    StructField("format", StringType()),
 ])
 
 
@@ -43,8 +52,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class PublishedTable:
     """One committed table: its part paths, recorded schema and row count."""
 
-    def __init__(self, spark: SparkSession, paths: list[str], schema: str | None, rows: int | None):
+    def __init__(self, spark: SparkSession, paths: list[str], schema: str | None, rows: int | None,
+                 fmt: str | None = None):
         self.spark, self.paths, self.schema, self.rows = spark, paths, schema, rows
+        self.format = fmt or "parquet"
         self._df: DataFrame | None = None
 
     def read(self) -> DataFrame:
@@ -52,7 +63,7 @@ class PublishedTable:
             reader = self.spark.read
             if self.schema:
                 reader = reader.schema(StructType.fromJson(json.loads(self.schema)))
-            self._df = reader.parquet(*self.paths)
+            self._df = reader.format(self.format).options(**FORMATS[self.format]).load(self.paths)
         return self._df
 
 
@@ -75,7 +86,7 @@ class VersionedStore:
         return f"{self.root}/{name}/_commits"
 
     def write_table(self, path: str, df: DataFrame, fmt: str = "parquet",
-                    partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> int:
+                    partition_by: Sequence[str] = ()) -> int:
         """Write one table to a new path, counting rows during the write."""
         obs = Observation()
         if partition_by:
@@ -83,7 +94,7 @@ class VersionedStore:
             # small values are coalesced, a hot value is split.
             df = df.hint("rebalance", *partition_by)
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        writer = writer.options(**(options or {}))
+        writer = writer.options(**FORMATS[fmt])
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(path)
@@ -91,7 +102,6 @@ class VersionedStore:
 
     def publish(self, name: str, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None, fmt: str = "parquet",
-                options: Mapping[str, str] | None = None,
                 carry: Mapping[str, Sequence[str] | PublishedTable] | None = None,
                 parts: Mapping[str, Sequence[str]] | None = None) -> tuple[str, dict[str, int]]:
         """Write every table of the set in the given order, then commit them together.
@@ -120,17 +130,17 @@ class VersionedStore:
             else:
                 schema = tables[table].schema.json() if table in tables else None
                 paths, rows = carried, None
-            records += [(version, table, p, rows if i == 0 else (None if rows is None else 0), schema)
+            records += [(version, table, p, rows if i == 0 else (None if rows is None else 0), schema, fmt)
                         for i, p in enumerate(paths)]
         for table, df in tables.items():
             path = f"{self.root}/{name}/version={version}/{table}"
-            written = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()), options)
+            written = self.write_table(path, df, fmt, (partition_by or {}).get(table, ()))
             counts[table] = counts.get(table, 0) + written
             subs = (parts or {}).get(table)
             if subs is None:
-                records.append((version, table, path, written, df.schema.json()))
+                records.append((version, table, path, written, df.schema.json(), fmt))
             else:
-                records += [(version, table, f"{path}/{sub}", None, df.schema.json()) for sub in subs]
+                records += [(version, table, f"{path}/{sub}", None, df.schema.json(), fmt) for sub in subs]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA)
              .coalesce(1).write.mode("errorifexists").json(f"{self._commits(name)}/version={version}"))
         return version, counts
@@ -198,7 +208,7 @@ class VersionedStore:
         tables: dict[str, PublishedTable] = {}
         for r in log:
             if r["version"] == newest:
-                t = tables.setdefault(r["table_name"], PublishedTable(self.spark, [], r["schema"], 0))
+                t = tables.setdefault(r["table_name"], PublishedTable(self.spark, [], r["schema"], 0, r["format"]))
                 t.paths.append(r["path"])
                 t.schema = t.schema or r["schema"]
                 t.rows = None if t.rows is None or r["row_count"] is None else t.rows + r["row_count"]
@@ -210,8 +220,8 @@ class VersionedStore:
         paths: dict[str, list[str]] = {}
         for r in log:
             paths.setdefault(r["table_name"], []).append(r["path"])
-        schemas = {r["table_name"]: r["schema"] for r in log if r["schema"]}
-        return {t: PublishedTable(self.spark, p, schemas[t], None).read() for t, p in paths.items()}
+        made = {r["table_name"]: (r["schema"], r["format"]) for r in log if r["schema"]}
+        return {t: PublishedTable(self.spark, p, made[t][0], None, made[t][1]).read() for t, p in paths.items()}
 
     def latest(self, name: str) -> dict[str, DataFrame] | None:
         """The tables of the newest committed version, or None if there is none."""
