@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidewell import jobs
-from tidewell.plans import analytics_sql, audits_sql, cleaning_sql, publish_sql, reports_sql, warehouse_sql
+from tidewell.plans import analytics_sql, audits_sql, cleaning_sql, markets_sql, publish_sql, reports_sql, warehouse_sql
 
 from tests.helpers import duck, same_rows
 
@@ -62,6 +62,12 @@ TWINS = {
     "occupancy_by_city": analytics_sql.OCCUPANCY_BY_CITY_SQL,
     "revenue_per_available_day": analytics_sql.REVENUE_PER_AVAILABLE_DAY_SQL,
     "occupancy_by_listing_age": analytics_sql.OCCUPANCY_BY_LISTING_AGE_SQL,
+    "listing_peer_benchmark": markets_sql.LISTING_PEER_BENCHMARK_SQL,
+    "occupancy_as_known": markets_sql.OCCUPANCY_AS_KNOWN_SQL,
+    "country_year_panel": markets_sql.COUNTRY_YEAR_PANEL_SQL,
+    "occupancy_by_season_and_rating": markets_sql.OCCUPANCY_BY_SEASON_AND_RATING_SQL,
+    "revenue_change_drivers": markets_sql.REVENUE_CHANGE_DRIVERS_SQL,
+    "recall_monthly_files": audits_sql.RECALL_MONTHLY_FILES_SQL,
     "stage_sources": publish_sql.STAGE_SOURCES_SQL,
     "build_warehouse": publish_sql.BUILD_WAREHOUSE_SQL,
     "export_reports_json": publish_sql.EXPORT_REPORTS_JSON_SQL,
@@ -71,7 +77,8 @@ TWINS = {
 
 ODD_ROWS = ["clean_arrivals", "clean_weather", "clean_listings", "reconcile_monthly", "quarantine_bad_lines",
             "fact_tourism", "fact_monthly", "occupancy_by_country", "occupancy_by_rating", "tourism_rollup",
-            "restated_months_report", "check_unique", "listing_history", "monthly_latest_upsert"]
+            "restated_months_report", "check_unique", "listing_history", "monthly_latest_upsert", "recall_monthly_files",
+            *(name for name, sql in TWINS.items() if sql in vars(markets_sql).values())]
 
 
 @pytest.fixture(scope="module")

@@ -9,11 +9,13 @@ and return what they wrote, read back from there.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, models, publish, reports
+from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, markets, models, publish, recalls, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -333,6 +335,19 @@ def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return incremental.merge_history(current_store(spark, raw_dir), RawInputs(spark, raw_dir).listing_rows)
 
 
+def recall_monthly_files(spark: SparkSession, raw_dir: str, year: int = 2023) -> DataFrame:
+    """Withdraw the monthly files last changed in one (UTC) year; show what that changes.
+
+    The files are recalled from a current table of their own, which is built first.
+    """
+    rows = RawInputs(spark, raw_dir).monthly_rows
+    store = VersionedStore(spark, f"{shared_root(spark)}/recalls/{uuid.uuid4().hex}")
+    recalls.deliver(store, rows)
+    changed = rows.groupBy("source_file").agg(F.unix_seconds(F.max("file_mtime")).alias("at"))
+    begins = [int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) for y in (year, year + 1)]
+    return recalls.recall(store, changed.where((F.col("at") >= begins[0]) & (F.col("at") < begins[1])))
+
+
 # --------------------------------------------------------------------------- models
 
 def occupancy_holdout_model(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -373,3 +388,33 @@ def revenue_per_available_day(spark: SparkSession, raw_dir: str) -> DataFrame:
 def occupancy_by_listing_age(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Occupancy by country and listing age band (months since first delivery)."""
     return analytics.occupancy_by_listing_age(staged(spark, raw_dir).monthly)
+
+
+# --------------------------------------------------------------------------- markets
+
+def listing_peer_benchmark(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each listing's trailing revenue beside that of its local peers."""
+    return markets.listing_peer_benchmark(audits.latest_listings(RawInputs(spark, raw_dir).listing_rows))
+
+
+def occupancy_as_known(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each country-month's occupancy as known after every quarter of deliveries."""
+    return markets.occupancy_as_known(audits.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows))
+
+
+def country_year_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rentals, tourism and climate per country and year under one spelling."""
+    tables = staged(spark, raw_dir)
+    return markets.country_year_panel(tables.monthly, tables.tourism, RawInputs(spark, raw_dir).weather_rows)
+
+
+def occupancy_by_season_and_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seasonal occupancy per country and rating band."""
+    tables = staged(spark, raw_dir)
+    return markets.occupancy_by_season_and_rating(tables.monthly, tables.listings)
+
+
+def revenue_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What made each country's rental revenue change from year to year."""
+    rows = incremental.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows)
+    return markets.revenue_change_drivers(incremental.merge_latest(None, rows, ["listing_id", "month"], incremental.MONTHLY_CURRENT_COLUMNS))

@@ -81,9 +81,14 @@ def country_spellings(listing_rows: DataFrame, monthly_rows: DataFrame, weather_
             .groupBy("spelling", "source").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def normalized_name(c: F.Column) -> F.Column:
+    """A name without outer white space and in lower case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+
 def country_spelling_variants(spellings: DataFrame) -> DataFrame:
     """Spellings whose trimmed, lower-cased form is shared with another spelling."""
-    named = spellings.withColumn("normalized_name", F.lower(F.regexp_replace(F.col("spelling"), r"(?U)^\s+|\s+$", "")))
+    named = spellings.withColumn("normalized_name", normalized_name(F.col("spelling")))
     multi = (named.groupBy("normalized_name").agg(F.count_distinct("spelling").alias("_n"))
              .where(F.col("_n") >= 2).select("normalized_name"))
     return named.join(multi, "normalized_name").select("normalized_name", "spelling", "source", "rows")

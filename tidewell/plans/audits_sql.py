@@ -36,6 +36,17 @@ QUALIFY row_number() OVER (PARTITION BY listing_id, month
                            ORDER BY file_mtime DESC, source_file DESC, line_no DESC) = 1
 """
 
+RECALL_MONTHLY_FILES_SQL = _MONTHLY_CANDIDATES + """,
+recalled AS (SELECT source_file FROM monthly_rows GROUP BY ALL HAVING year(timezone('UTC', max(file_mtime))) = 2023),
+b AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY listing_id, month ORDER BY file_mtime DESC, source_file DESC, line_no DESC) = 1),
+a AS (SELECT * FROM cand WHERE source_file NOT IN (FROM recalled)
+      QUALIFY row_number() OVER (PARTITION BY listing_id, month ORDER BY file_mtime DESC, source_file DESC, line_no DESC) = 1)
+SELECT b.listing_id, b.month, CASE WHEN a.listing_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+       b.occupancy AS occupancy_before, b.revenue AS revenue_before,
+       a.occupancy AS occupancy_after, a.revenue AS revenue_after, a.file_mtime AS file_mtime_after
+FROM b LEFT JOIN a ON a.listing_id = b.listing_id AND a.month = b.month WHERE b.source_file IN (FROM recalled)
+"""
+
 _LISTING_CANDIDATES = STAGED_CTES + """,
 lcand AS (SELECT DISTINCT ON (source_file, line_no) * REPLACE (timezone('UTC', file_mtime) AS file_mtime)
           FROM clean_listing_rows)
