@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tidewell.llm.importance import _kth_highest, resampled
+import numpy as np
+
+from tidewell.llm.importance import _kth_highest, gumbel, resampled
 
 
 def test_held_out_accuracy(spark):
@@ -26,6 +28,24 @@ def test_held_out_accuracy(spark):
     assert sum(kept[i] for i in unseen if not truth[i]) / sum(not truth[i] for i in unseen) < 0.05
 
 
+def test_draws_follow_the_weights():
+    """The highest of log weight and noise is drawn in proportion to the weight."""
+    texts, weights = [np.frombuffer(t, np.uint8) for t in (b"sea", b"wind", b"storm")], np.array([1, 2, 5])
+    drawn = np.bincount([np.argmax([np.log(w) + gumbel(t, seed) for t, w in zip(texts, weights)]) for seed in range(8000)], minlength=3)
+    assert np.abs(drawn / 8000 - weights / 8).max() < 0.02
+
+
+def test_seeds_draw_others_near_the_border(spark):
+    """Made-up texts, half of them with a word that bad texts have more often."""
+    draw = random.Random(9)
+    docs = [(i, " ".join(draw.choices(["sea", "wind", "light", "spam"], [5, 5, 5, 1 + 2 * (i % 2)], k=12))) for i in range(400)]
+    table, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, quality int")
+    one, other = ({r.doc_id: r for r in resampled(table, labels, k=200, seed=s).collect() if r.kept} for s in (1, 2))
+    assert min(len(one), len(other)) >= 200 and one.keys() != other.keys()
+    weights = {r.doc_id: r.log_weight for r in resampled(table, labels).collect()}
+    assert sum(weights[i] for i in one) / len(one) > sum(weights.values()) / len(weights)
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
     assert all(r.kept for r in resampled(docs, labels).collect())

@@ -58,6 +58,28 @@ def test_best_fit_and_bound(lengths):
     assert all(offset == sum(n for o, n in p if o < offset) for p in places.values() for offset, _ in p)
 
 
+def fewest(lengths, capacity, rooms=()):
+    """The fewest sequences, by trying every place for every piece."""
+    if not lengths:
+        return len(rooms)
+    first, *others = lengths
+    tries = [rooms[:i] + (room - first,) + rooms[i + 1:] for i, room in enumerate(rooms) if room >= first and room not in rooms[:i]]
+    return min(fewest(others, capacity, r) for r in [*tries, (*rooms, capacity - first)])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=7))
+def test_bound_never_exceeds_the_optimum(lengths):
+    assert least_sequences(np.array(lengths, np.int64), 12) <= fewest(lengths, 12)
+
+
+def test_certified_partitions_are_done_at_once(spark, monkeypatch):
+    """Pieces of 600 of 1024 tokens need a sequence each, however empty that leaves it."""
+    monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 50)
+    got = packing.packed(spark.createDataFrame([(i, 600) for i in range(200)], "doc_id long, length long"), 1024).collect()
+    assert len({r.sequence_id for r in got}) == 200 and all(r.certified and r.sequence_id >> 56 == 0 for r in got)
+
+
 @pytest.mark.parametrize("per_partition", [100_000, 60])
 def test_packed_documents(spark, monkeypatch, per_partition):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", per_partition)

@@ -22,8 +22,6 @@ from tidewell.llm.storage import stored
 FEATURES = 1 << 14
 # The target model is fitted on at most this many texts labelled good, chosen by the hash of their doc_id.
 TARGET_TEXTS = 20_000
-# Below 1, drawing favours high weights more: weights are raised to the power 1 / TEMPERATURE.
-TEMPERATURE = 0.1
 BINS = 4096
 # Letters, digits and all bytes of other scripts make words; other visible characters make marks.
 KINDS = np.where(np.arange(256) > 127, 1, 2).astype(np.uint8)
@@ -92,15 +90,23 @@ def _kth_highest(keys: DataFrame, k: int) -> float:
             return high
 
 
-def resampled(docs: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
-    """Choose the documents that resemble those labelled good.
+def gumbel(text: np.ndarray, seed: int) -> float:
+    """A Gumbel variate that follows from the text and the seed."""
+    return -np.log(-np.log((int.from_bytes(hashlib.blake2b(text.tobytes(), digest_size=6, salt=seed.to_bytes(8, "little")).digest()) + 0.5) / 2**48))
+
+
+def resampled(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
+    """Draw the documents that resemble those labelled good, by weight and without replacement.
 
     `docs` needs `doc_id` and `text`, `labels` `doc_id` and `quality` (1: good,
     0: bad). Returns one row per input row: `doc_id`, `log_weight` and `kept`.
-    As many documents are drawn as have a weight of at least 1, which the
-    labels define: there, the two kinds part best. Without labels of both
-    kinds nothing is rejected. A null text or one without features has weight
-    1; equal texts are kept or rejected alike, but for ties at the border.
+    `k` documents are drawn, by default as many as have a weight of at least 1,
+    which the labels define: there, the two kinds part best. Another `seed`
+    draws others, mostly among those whose weight is near the border. The
+    target model is fitted on at most TARGET_TEXTS good texts. Without labels
+    of both kinds nothing is rejected. A null text or one without features has
+    weight 1. Equal texts are drawn alike, so that more than `k` can be kept; an
+    empty table gives an empty result.
     """
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -113,19 +119,14 @@ def resampled(docs: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
             data, offsets = text_bytes(batch.column(1))
             found, text = features(data, offsets)
             total, count = np.bincount(text, ratio[found], len(batch)), np.bincount(text, minlength=len(batch))
-            noise = [hash_of(data[a:b], seed) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.record_batch([batch.column(0), pa.array(total, pa.float64()), pa.array(count, pa.int64()), pa.array(-np.log(-np.log(np.array(noise))))],
+            noise = [gumbel(data[a:b], seed) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            yield pa.record_batch([batch.column(0), pa.array(total, pa.float64()), pa.array(count, pa.int64()), pa.array(noise, pa.float64())],
                                   ["doc_id", "total", "n_features", "gumbel"])
 
     scored = stored(small_batches(rows).mapInArrow(weighed, "doc_id long, total double, n_features long, gumbel double")
                     .withColumn("mean", F.when(F.col("n_features") > 0, F.col("total") / F.col("n_features"))), "weights")
     cutoff = _best_cutoff(scored.join(marked, "doc_id"))
-    keys = scored.withColumn("log_weight", F.col("total") - cutoff * F.col("n_features")).withColumn("key", F.col("log_weight") + TEMPERATURE * F.col("gumbel"))
-    wanted = keys.where("log_weight >= 0").count()
+    keys = scored.withColumn("log_weight", F.col("total") - cutoff * F.col("n_features")).withColumn("key", F.col("log_weight") + F.col("gumbel"))
+    wanted = keys.where("log_weight >= 0").count() if k is None else min(k, keys.count())
     least = _kth_highest(keys, wanted) if wanted else float("inf")
     return keys.select("doc_id", "log_weight", (F.col("key") >= least).alias("kept"))
-
-
-def hash_of(text: np.ndarray, seed: int) -> float:
-    """A number strictly between 0 and 1 that follows from the text and the seed."""
-    return (int.from_bytes(hashlib.blake2b(text.tobytes(), digest_size=6, salt=seed.to_bytes(8, "little")).digest()) + 0.5) / 2**48

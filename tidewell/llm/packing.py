@@ -2,9 +2,9 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best
 fit, longest first. Dual-feasible functions give a lower bound on the number of
-sequences that a partition's pieces need. Where a partition uses more, or
-leaves sequences partly empty, it gives up the pieces of its emptiest
-sequences; those are dealt anew, into fewer partitions, and packed again.
+sequences that a partition's pieces need; one that uses no more is certified and
+done. Any other gives up the pieces of its emptier sequences; those are dealt
+anew, into fewer partitions, and packed again.
 """
 
 from __future__ import annotations
@@ -91,7 +91,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
 
 def packed(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Adds `sequence_id` and `offset` to rows that have a `length` from 1 to `capacity`."""
+    """Adds `sequence_id` and `offset` to rows that have a `length` from 1 to `capacity`.
+
+    `certified` tells whether the pieces packed together with a row are proven to need as many sequences as they got.
+    """
     columns, waiting, done = pieces.columns, pieces, []
     for turn in range(ROUNDS):
         count = waiting.count()
@@ -107,14 +110,15 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
                 lengths = own.column("length").to_numpy()
                 sequences, offsets, fill = best_fit(lengths.tolist(), capacity)
                 filled = np.array(fill)[sequences]
-                certain = len(fill) == least_sequences(lengths, capacity) and sum(n < FULL * capacity for n in fill) == 0
-                keep = np.full(len(filled), True) if last or certain else filled >= FULL * capacity
+                certified = len(fill) == least_sequences(lengths, capacity)
+                keep = np.full(len(filled), True) if last or certified else filled >= FULL * capacity
                 ids = np.array(sequences) + (turn << 56) + (int(parts[0]) << 24)
                 own = own.append_column("sequence_id", pa.array(ids, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
+                own = own.append_column("certified", pa.array(np.full(len(filled), certified)))
                 yield from own.append_column("keep", pa.array(keep)).drop(["part"]).combine_chunks().to_batches()
 
         dealt = waiting.withColumn("part", F.pmod(F.xxhash64(*[c for c in columns if c != "length"], F.lit(turn)), F.lit(max(1, partitions))))
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long, keep boolean"
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long, certified boolean, keep boolean"
         result = stored(dealt.repartition(max(1, partitions), "part").sortWithinPartitions("part", F.desc("length"), *[c for c in columns if c != "length"])
                         .mapInArrow(pack, schema), "packed")
         done.append(result.where("keep").drop("keep"))
@@ -132,8 +136,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capaci
 
     `docs` needs `doc_id` and `text`; a null or empty text consists of its end
     id alone. Returns one row per piece: `doc_id`, `piece` (from 0), `start`
-    (the document's ids before it), `length`, `ids_crc32`, `sequence_id` and
-    `offset`; a sequence's pieces follow each other without gaps from 0. Null
+    (the document's ids before it), `length`, `ids_crc32`, `sequence_id`,
+    `offset` and `certified` (see `packed`); a sequence's pieces follow each other without gaps from 0. Null
     and repeated doc_ids are packed like others, an empty table gives none.
     """
     return packed(stored(cut_pieces(docs, tokenizer_path, end_id, capacity), "pieces"), capacity)
