@@ -74,3 +74,14 @@ def test_export_reads_back_in_order_with_nulls(spark, small_dir):
         got = [[None if v is None else (float(v) if not isinstance(v, str) else v) for v in obj.values()]
                for obj in lines]
         assert got == expected
+
+
+def test_reports_on_a_named_version_only_read(spark, small_dir, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+    counts = publish.publish_warehouse(spark, jobs.staged(spark, small_dir), store)
+    assert counts.count() == 6
+    version = store.latest_version(publish.WAREHOUSE_SET)
+    written = sorted(p for p in tmp_path.rglob("*"))
+    report = reports.tourism_rollup(publish.read_warehouse(store, version))
+    assert report.count() > 1 and written == sorted(p for p in tmp_path.rglob("*"))
+    assert {f.split("/")[-2] for f in report.inputFiles()} == {"country", "tourism"}

@@ -3,6 +3,7 @@
     python -m tidewell import /data/deliveries /data/raw
     python -m tidewell refresh /data/raw
     python -m tidewell report occupancy_by_rating /data/raw --country Belpolenne --room-type entire_home
+    python -m tidewell report tourism_rollup --published
     python -m tidewell job late_monthly_arrivals /data/raw --show 20
 
 The session comes from `SparkSession.builder`, so `spark-submit` settings
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 from tidewell import jobs
 from tidewell.plans import reports
 from tidewell.plans.deliveries import import_deliveries
+from tidewell.plans.publish import read_warehouse
 from tidewell.session import configure
 
 REPORT_FILTERS = {
@@ -40,7 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("raw_dir")
     report = sub.add_parser("report", help="one dashboard report with optional slices")
     report.add_argument("name", choices=sorted(REPORT_FILTERS))
-    report.add_argument("raw_dir")
+    report.add_argument("raw_dir", nargs="?", help="build the warehouse from these tables first")
+    report.add_argument("--published", nargs="?", const="", metavar="VERSION",
+                        help="read a warehouse that `refresh` has published: the newest, or the version named")
     report.add_argument("--country")
     report.add_argument("--listing-type")
     report.add_argument("--room-type")
@@ -50,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     for p in (files, refresh, report, job):
         p.add_argument("--show", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
+    if args.command == "report" and (args.raw_dir is None) == (args.published is None):
+        parser.error("give either raw_dir or --published")
 
     spark = configure(SparkSession.builder.appName("tidewell").getOrCreate())
     if args.command == "import":
@@ -58,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
         df = jobs.refresh_end_to_end(spark, args.raw_dir)
     elif args.command == "report":
         slices = {k: getattr(args, k) for k in REPORT_FILTERS[args.name] if getattr(args, k) is not None}
-        df = getattr(reports, args.name)(jobs.warehouse(spark, args.raw_dir), **slices)
+        tables = (jobs.warehouse(spark, args.raw_dir) if args.published is None
+                  else read_warehouse(jobs.warehouse_store(spark), args.published or None))
+        df = getattr(reports, args.name)(tables, **slices)
     else:
         fn = getattr(jobs, args.name, None)
         if fn is None or args.name.startswith("_"):

@@ -1,5 +1,5 @@
 """Reusable DataFrame operators: reshaping, ordered de-duplication, keys,
-size-checked broadcast joins, slicing filters and labelled roll-ups."""
+slicing filters and labelled roll-ups."""
 
 from tidewell.operators.dedupe import first_per_key, latest_per_key
 from tidewell.operators.keys import surrogate_keys

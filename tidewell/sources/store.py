@@ -173,9 +173,9 @@ class VersionedStore:
                 return version
         return None
 
-    def _log(self, name: str) -> list:
-        """Commit records of the newest committed version, or [] if none."""
-        version = self.latest_version(name)
+    def _log(self, name: str, version: str | None = None) -> list:
+        """Commit records of one version, by default the newest committed one, or [] if there is none."""
+        version = version or self.latest_version(name)
         if version is None:
             return []
         try:
@@ -195,13 +195,13 @@ class VersionedStore:
                 paths.setdefault(r["table_name"], []).append(r["path"])
         return paths
 
-    def latest_tables(self, name: str) -> dict[str, PublishedTable] | None:
-        """Handles on the tables of the newest committed version, or None.
+    def latest_tables(self, name: str, version: str | None = None) -> dict[str, PublishedTable] | None:
+        """Handles on the tables of the newest committed version, or of the one named, or None.
 
         A handle reads its table on first use, with the schema recorded at
         commit time, so a job opens only the tables it touches.
         """
-        log = self._log(name)
+        log = self._log(name, version)
         if not log:
             return None
         newest = max(r["version"] for r in log)
