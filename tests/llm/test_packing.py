@@ -73,11 +73,12 @@ def test_bound_never_exceeds_the_optimum(lengths):
     assert least_sequences(np.array(lengths, np.int64), 12) <= fewest(lengths, 12)
 
 
-def test_certified_partitions_are_done_at_once(spark, monkeypatch):
-    """Pieces of 600 of 1024 tokens need a sequence each, however empty that leaves it."""
+def test_certified_partitions_keep_their_sequences(spark, monkeypatch):
+    """Pieces of 600 of 1024 tokens need a sequence each, however empty that leaves it; a partition passes on one at most."""
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 50)
     got = packing.packed(spark.createDataFrame([(i, 600) for i in range(200)], "doc_id long, length long"), 1024).collect()
-    assert len({r.sequence_id for r in got}) == 200 and all(r.certified and r.sequence_id >> 56 == 0 for r in got)
+    assert len({r.sequence_id for r in got}) == 200 and all(r.certified for r in got)
+    assert sum(r.sequence_id >> 56 > 0 for r in got) <= 4
 
 
 @pytest.mark.parametrize("per_partition", [100_000, 60])

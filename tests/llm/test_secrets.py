@@ -64,6 +64,14 @@ def test_short_random_strings_and_those_without_digits(spark, ratios):
     assert [rows[i][1] for i in sorted(found - set(range(400)))] == []
 
 
+def test_random_strings_behind_ordinary_words(spark, ratios):
+    draw = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [(i, "see version-loading-portname-username-dataset-" + "".join(draw.choices(letters, k=20))) for i in range(200)]
+    found = scanned(spark.createDataFrame(rows, "doc_id long, text string"), ratios).where("size(secrets) > 0").count()
+    assert found >= 190
+
+
 def test_redaction(spark, ratios):
     rows = [(1, "é token=abcdefgh12 end"), (2, None), (3, "clean"), (4, "token=" + "0123456789abcdef" * 2)]
     got = redacted(scanned(spark.createDataFrame(rows, "doc_id long, text string"), ratios))

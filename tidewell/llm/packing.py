@@ -2,9 +2,10 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best
 fit, longest first. Dual-feasible functions give a lower bound on the number of
-sequences that a partition's pieces need; one that uses no more is certified and
-done. Any other gives up the pieces of its emptier sequences; those are dealt
-anew, into fewer partitions, and packed again.
+sequences that a partition's pieces need. One that uses no more is certified, and
+gives up only its emptiest sequence, whose room others may need; any other gives
+up all sequences that aren't nearly full. Their pieces are dealt anew, into fewer
+partitions, and packed again.
 """
 
 from __future__ import annotations
@@ -111,7 +112,8 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
                 sequences, offsets, fill = best_fit(lengths.tolist(), capacity)
                 filled = np.array(fill)[sequences]
                 certified = len(fill) == least_sequences(lengths, capacity)
-                keep = np.full(len(filled), True) if last or certified else filled >= FULL * capacity
+                given = np.array(sequences) == int(np.argmin(fill)) if certified else np.full(len(filled), True)
+                keep = np.full(len(filled), True) if last else ~given | (filled >= FULL * capacity)
                 ids = np.array(sequences) + (turn << 56) + (int(parts[0]) << 24)
                 own = own.append_column("sequence_id", pa.array(ids, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
                 own = own.append_column("certified", pa.array(np.full(len(filled), certified)))

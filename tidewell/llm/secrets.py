@@ -3,7 +3,8 @@
 Known formats are found by regular expressions. Other secrets are told from
 ordinary identifiers by two first-order Markov models of characters: one of
 random strings, one of identifiers. A string is reported where the first
-explains it better by a clear margin. Everything runs as Spark expressions.
+explains some stretch of it better by a clear margin, so that an ordinary
+beginning hides nothing. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -85,9 +86,16 @@ def samples_from(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
 
 
 def _randomness(text: Column, ratios: list[float]) -> Column:
-    """How much better the random model explains a string, as a log-likelihood ratio."""
+    """How much better the random model explains a string's most random stretch, as a log-likelihood ratio."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    return F.aggregate(_transitions(text), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    start = F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best"))
+
+    def longer(state: Column, pair: Column) -> Column:
+        # The best stretch up to here begins anew wherever what came before speaks against it.
+        here = F.greatest(F.lit(0.0), state["here"] + F.get(table, pair))
+        return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"))
+
+    return F.aggregate(_transitions(text), start, longer, lambda state: state["best"])
 
 
 def _with_spans(rows: DataFrame, kind: int, pattern: str, keep: Callable[[Column], Column]) -> DataFrame:
