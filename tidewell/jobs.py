@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, markets, models, publish, recalls, reports
+from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, markets, models, publish, recalls, report_updates, reports
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -302,6 +302,16 @@ def export_staged_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.export_staged_csv(spark, staged(spark, raw_dir), export_store(spark))
 
 
+def update_occupancy_reports(spark: SparkSession, raw_dir: str, since: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Publish the reports by listing type and rating, add what was delivered from `since` on, and show both figures of every line."""
+    raw = RawInputs(spark, raw_dir)
+    store = VersionedStore(spark, f"{shared_root(spark)}/report-updates/{uuid.uuid4().hex}")
+    is_new = F.unix_micros("file_mtime") >= int(since.timestamp()) * 1_000_000
+    before = report_updates.update_reports(store, raw.listing_rows.where(~is_new), raw.monthly_rows.where(~is_new))
+    after = report_updates.update_reports(store, raw.listing_rows.where(is_new), raw.monthly_rows.where(is_new))
+    return report_updates.compared_lines(before, after)
+
+
 def refresh_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw inputs to staged tables, the published warehouse and the five reports."""
     return publish.refresh_end_to_end(spark, RawInputs(spark, raw_dir), staging_store(spark),

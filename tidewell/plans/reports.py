@@ -98,7 +98,11 @@ def occupancy_by_type(wh: Warehouse, country: str | None = None,
     """Mean occupancy and distinct listings by country and listing type."""
     rows = _listing_occupancy(wh, [F.col("listing_type")])
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
-    rows = slice_filter(rows, "listing_type", listing_type, ALL_TYPES)
+    return type_lines(slice_filter(rows, "listing_type", listing_type, ALL_TYPES))
+
+
+def type_lines(rows: DataFrame) -> DataFrame:
+    """The report by listing type from occupancy sums and counts per listing and country."""
     return labelled_rollup(
         rows, [RollupKey("country_name", "ALL COUNTRIES"), RollupKey("listing_type", "ALL TYPES")],
         [_occupancy_mean(), F.count_distinct("listing_id").alias("listing_count")])
@@ -109,7 +113,11 @@ def occupancy_by_rating(wh: Warehouse, country: str | None = None,
     """Mean occupancy and distinct listings by rating band, country and room type."""
     rows = _listing_occupancy(wh, [rating_band(F.col("rating_overall")).alias("rating_group"), F.col("room_type")])
     rows = slice_filter(rows, "country_name", country, ALL_COUNTRIES)
-    rows = slice_filter(rows, "room_type", room_type, ALL_ROOM_TYPES)
+    return rating_lines(slice_filter(rows, "room_type", room_type, ALL_ROOM_TYPES))
+
+
+def rating_lines(rows: DataFrame) -> DataFrame:
+    """The report by rating band from occupancy sums and counts per listing and country."""
     return labelled_rollup(
         rows, [RollupKey("rating_group", "ALL RATING GROUPS"), RollupKey("country_name", "ALL COUNTRIES"),
                RollupKey("room_type", "ALL ROOM TYPES")],
