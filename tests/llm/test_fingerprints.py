@@ -14,6 +14,27 @@ def made_up(seed, n):
     return "".join(random.Random(seed).choices("abcdefgh é日", k=n))
 
 
+def rank(stretch):
+    """The order of inner stretches, worked out with plain integers."""
+    value = 0
+    for character in stretch:
+        value = (value * 0x9E3779B97F4A7C15 + ord(character)) % 2**64
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        value = (value ^ value >> 33) * factor % 2**64
+    return value ^ value >> 33
+
+
+def test_anchors_are_the_closed_syncmers():
+    """A stretch counts if the smallest of its inner stretches is its first or its last."""
+    text = made_up(7, 700) + "a" * 60 + "ab" * 40
+    expected = []
+    for place in range(len(text) - LENGTH + 1):
+        ranks = [rank(text[i:i + INNER]) for i in range(place, place + LENGTH - INNER + 1)]
+        if min(ranks) in (ranks[0], ranks[-1]):
+            expected.append(place)
+    assert anchors(text)[:, 0].tolist() == expected
+
+
 def test_anchors_do_not_depend_on_their_surroundings():
     text = made_up(1, 3000)
     alone = {int(p): int(h) for p, h in anchors(text)}
