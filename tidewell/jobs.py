@@ -364,7 +364,10 @@ def occupancy_holdout_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predict 2024 listing-month occupancy from earlier months of the current monthly table."""
     current = incremental.merge_latest(None, incremental.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows),
                                        ["listing_id", "month"], incremental.MONTHLY_CURRENT_COLUMNS)
-    predictions, _ = models.fit_predict_occupancy(current)
+    # Fitting passes over the table several times; only this reads the deliveries.
+    store = VersionedStore(spark, shared_root(spark) + "/models")
+    version, _ = store.publish("merged_months", {"rows": current})
+    predictions, _ = models.fit_predict_occupancy(store.read_version("merged_months", version)["rows"])
     return predictions
 
 

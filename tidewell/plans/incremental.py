@@ -1,9 +1,9 @@
 """Current tables kept up to date from new deliveries.
 
 Each current table keeps the names and content digests of the files it has
-merged, and a merge takes only files that are new or have changed. Merging is a keyed aggregation that keeps the newest row per key
-(latest file time, then greater file name, then greater line), which is
-idempotent and independent of the order files are merged in, so replaying
+merged, and a merge takes only files that are new or have changed. Merging is
+a keyed aggregation that keeps the newest row per key (latest file time, then
+greater file name, then greater line), which is idempotent and independent of the order files are merged in, so replaying
 a merge after a failure cannot change the result.
 """
 
@@ -27,8 +27,14 @@ MONTHLY_CURRENT_COLUMNS = ["listing_id", "month"] + [c for c in cleaning.MONTHLY
 
 
 def file_digests(rows: DataFrame) -> DataFrame:
-    """`source_file` and a `digest` of the file's lines, whatever their order."""
-    return rows.groupBy("source_file").agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("digest"))
+    """`source_file` and a `digest` of the file's lines, whatever their order.
+
+    The digests are written to the shared folder at once, so that a merge,
+    which compares them several times, hashes its input only once.
+    """
+    shared_root(rows.sparkSession)
+    return (rows.groupBy("source_file").agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("digest"))
+            .checkpoint(eager=True))
 
 
 def delivered(rows: DataFrame, applied: DataFrame | None) -> tuple[DataFrame, DataFrame, bool]:
