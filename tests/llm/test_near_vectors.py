@@ -46,3 +46,16 @@ def test_odd_tables(spark):
     rows = [(None, [1.0, 0.0], "x", 1), (3, [1.0, 0.0], None, None), (3, [1.0, 0.0], None, None), (2, [1.0, 0.01], "", 0)]
     got = sorted(map(tuple, near_vector_groups(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == [(2, 1, 2, True), (3, 1, 2, False), (3, 1, 2, False), (None, 0, None, True)]
+
+
+@pytest.mark.parametrize("count", [1_000, 10**6, 10**9])
+def test_any_number_of_vectors_keeps_buckets_small_and_pairs_together(count):
+    draw = np.random.default_rng(5)
+    one, other = draw.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    near = 0.95 * one + math.sqrt(1 - 0.95**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    plan = near_vectors.bucket_plan(count, 64, 0.95)
+    mine, theirs = near_vectors.buckets(one, *plan), near_vectors.buckets(near, *plan)
+    assert (mine[:, :, None] == theirs[:, None]).any((1, 2)).mean() > 0.998
+    assert 128 ** plan[1] >= 256 * count
