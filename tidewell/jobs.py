@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, markets, models, publish, recalls, report_updates, reports
+from tidewell.plans import analytics, audits, checks, cleaning, declared, incremental, markets, models, publish, rates, recalls, report_updates, reports, version_diff
 from tidewell.plans.warehouse import Staged, Warehouse
 from tidewell.session import shared_root
 from tidewell.sources.raw import RawInputs
@@ -29,13 +29,18 @@ def staging_store(spark: SparkSession) -> VersionedStore:
 
 def staged(spark: SparkSession, raw_dir: str) -> Staged:
     """The staged tables of these raw inputs; each is cleaned and written when a job first uses it."""
+    return staged_inputs(spark, RawInputs(spark, raw_dir))
+
+
+def staged_inputs(spark: SparkSession, raw: RawInputs) -> Staged:
+    """As `staged`, for inputs that are already opened."""
     store = staging_store(spark)
 
     def write(name: str, df: DataFrame) -> DataFrame:
         version, _ = store.publish(name, {name: df})
         return store.read_version(name, version)[name]
 
-    return Staged.published(RawInputs(spark, raw_dir), write)
+    return Staged.published(raw, write)
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -287,6 +292,29 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.publish_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
 
 
+def compare_warehouse_versions(spark: SparkSession, raw_dir: str, since: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc),
+                               withdrawn_year: int = 2023) -> DataFrame:
+    """Check a new warehouse build against the published one before it goes live.
+
+    The published version lacks the rental files changed from `since` on; the
+    new one has them, but no monthly files of `withdrawn_year` (both UTC). Both
+    stay readable by version, as do the rows that differ.
+    """
+    raw = RawInputs(spark, raw_dir)
+    store = VersionedStore(spark, f"{shared_root(spark)}/version-checks/{uuid.uuid4().hex}")
+    changed = F.unix_micros("file_mtime")
+    start, begin, end = (int(t.timestamp()) * 1_000_000 for t in (
+        since, *(datetime(y, 1, 1, tzinfo=timezone.utc) for y in (withdrawn_year, withdrawn_year + 1))))
+    is_earlier = F.coalesce(changed < start, F.lit(True))
+    is_withdrawn = F.coalesce((changed >= begin) & (changed < end), F.lit(False))
+    versions = []
+    for inputs in (raw.with_tables(listing_rows=raw.listing_rows.where(is_earlier), monthly_rows=raw.monthly_rows.where(is_earlier)),
+                   raw.with_tables(monthly_rows=raw.monthly_rows.where(~is_withdrawn))):
+        publish.publish_warehouse(spark, staged_inputs(spark, inputs), store)
+        versions.append(store.latest_version(publish.WAREHOUSE_SET))
+    return version_diff.compare_versions(store, *versions)
+
+
 def load_declared_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the warehouse under its declared types and keys; count loaded and rejected rows."""
     return declared.load_declared_warehouse(spark, staged(spark, raw_dir), warehouse_store(spark))
@@ -427,6 +455,12 @@ def occupancy_by_season_and_rating(spark: SparkSession, raw_dir: str) -> DataFra
     return markets.occupancy_by_season_and_rating(tables.monthly, tables.listings)
 
 
+def rate_response(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How listings' occupancy responds to their own nightly rate, per country."""
+    rows = incremental.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows)
+    return rates.rate_response(incremental.merge_latest(None, rows, ["listing_id", "month"], incremental.MONTHLY_CURRENT_COLUMNS))
+
+
 def revenue_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """What made each country's rental revenue change from year to year."""
     rows = incremental.monthly_candidates(RawInputs(spark, raw_dir).monthly_rows)

@@ -30,6 +30,12 @@ class RawInputs:
             self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._cache[name]
 
+    def with_tables(self, **tables: DataFrame) -> RawInputs:
+        """The same inputs, but for the tables given here."""
+        inputs = RawInputs(self.spark, self.folder)
+        inputs._cache = self._cache | tables
+        return inputs
+
     def available(self, name: str) -> bool:
         """True when the source exists; a missing source is not an error here."""
         if not path_exists(self.spark, f"{self.folder}/{name}.parquet"):
