@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidewell.llm import byte_bpe, key_index
-from tidewell.llm.token_files import TokenFile, read_token_files, write_token_files
+from tidewell.llm.token_files import TokenFile, TokenFolder, read_token_files, write_token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["The sea, the SEA.\n\nTwo  spaces ", None, "", "straße " * 400, "x" * 900, "it's we'll 123 ?!" * 60, " " * 700 + "a", "\t\n 　日本" * 99, "a" * 250 + " b" * 300]
@@ -40,9 +40,26 @@ def test_files_round_trip(spark):
     assert sum(file.ids_of(k) is None for k in range(10**6, 10**6 + 200)) >= 199
 
 
+def test_any_document_is_found_by_its_key_alone(spark):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    docs = spark.range(-300, 900, 3).selectExpr("id AS doc_id", "concat('document ', id, repeat(' sea', 200 + id % 7)) AS text")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that these few rows fill several files
+    try:
+        folder = write_token_files(docs, path, 2)
+        assert read_token_files(spark, folder).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    files = TokenFolder(spark, folder)
+    assert len(files.listed) > 1
+    for doc_id, text in docs.collect():
+        assert files.ids_of(doc_id).tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+    assert files.ids_of(-301) is None and files.ids_of(1) is None and files.ids_of(10**9) is None
+
+
 def test_no_documents(spark):
     folder = write_token_files(spark.createDataFrame([], "doc_id long, text string"), os.path.join(FOLDER, "word_bpe_49k.json"), 2)
-    assert read_token_files(spark, folder).count() == 0
+    assert read_token_files(spark, folder).count() == 0 and TokenFolder(spark, folder).ids_of(1) is None
 
 
 @pytest.mark.parametrize("chunk", [1 << 15, 64])

@@ -14,6 +14,8 @@ files in it count: a task that ran twice leaves a file that nobody reads.
 
 from __future__ import annotations
 
+import bisect
+import functools
 import os
 import uuid
 import zlib
@@ -31,6 +33,8 @@ from tidewell.llm.storage import new_folder
 from tidewell.llm.tokens import encoded, encoder, shared_file
 
 NO_KEY = np.iinfo(np.int64).min
+# Files that a `TokenFolder` keeps open, each with its index in memory.
+OPEN_FILES = 16
 _LISTED = "file string, first_key long, n_docs long, n_keys long, n_ids long, width long"
 
 
@@ -68,6 +72,28 @@ class TokenFile:
         return None if number < 0 else self.ids(number)
 
 
+class TokenFolder:
+    """All files of a folder, opened when first needed: `ids_of` finds any document by its key alone.
+
+    Only the list of files is held, so any process that sees the folder, such
+    as a training job's data loader, can fetch documents in any order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.listed = sorted(map(tuple, spark.read.schema(_LISTED).parquet(f"{folder}/listed").collect()), key=lambda row: row[1])
+        self.first_keys = [row[1] for row in self.listed]
+        self.file = functools.lru_cache(OPEN_FILES)(self._file)
+
+    def _file(self, place: int) -> TokenFile:
+        file, _, *sizes = self.listed[place]
+        return TokenFile(file, *sizes)
+
+    def ids_of(self, key: int) -> np.ndarray | None:
+        """The ids of the first document with this key, or None if there is none."""
+        place = bisect.bisect_right(self.first_keys, key) - 1
+        return None if place < 0 else self.file(place).ids_of(key)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> str:
     """Encode all documents and write them in ascending doc_id order; returns the folder.
 
@@ -133,4 +159,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                                        pa.array(file.starts[part + 1] - file.starts[part]), pa.array(sums, pa.int64())],
                                       ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return before.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The list of files is tiny, so Spark would otherwise read all of them in one task.
+    return before.repartition(max(1, listed.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
