@@ -12,7 +12,8 @@ on an exponential scale, cut to 16 bits. Two properties carry the job:
 Texts that share a band with a common partner form a family. Each family's
 texts are brought together, in tiles of bounded size, where the likelihood of
 all registers taken jointly rules out most pairs, and the full shingle sets
-decide the rest.
+decide the rest. Families of several tiles are then searched band by band for
+likely pairs that no tile has connected.
 """
 
 from __future__ import annotations
@@ -153,8 +154,9 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Equal sets are merged first, so thousands of copies cost no comparisons.
     A pair at the threshold shares no band with a probability of 5 in 100,000.
-    Families larger than a tile are compared tile by tile; what a tile leaves
-    unconnected then meets every other tile of its family.
+    Families larger than a tile are compared tile by tile. Of what that leaves
+    unconnected, only texts that share a band meet again: first their sketches,
+    then the texts with a likely partner. An empty table gives an empty result.
     """
     sketches = stored(sketch_texts(docs, shingle_words), "sketches")
     sets = stored(sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
@@ -179,8 +181,9 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
                            shingle_words, threshold), "links")
     links = within
     if not placed.where("tiles > 1").isEmpty():
-        links = within.unionByName(stored(_links(
-            texts.join(_left_over(placed, components(within)), "doc_id"), shingle_words, threshold), "links"))
+        again = stored(_likely_tiles(_left_over(bands, placed, components(within)), sketches, threshold), "likely")
+        texts = likely_in(texts, again, "doc_id")
+        links = within.unionByName(stored(_links(texts.join(again, "doc_id"), shingle_words, threshold), "links"))
 
     copies = sketches.join(sets, "set_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     reached = components(links.unionByName(copies.where("a != b")))
@@ -190,23 +193,50 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
                     F.coalesce(F.col("component_id").isNull() | (F.col("component_id") == F.col("doc_id")), F.lit(True)).alias("kept")))
 
 
-def _left_over(placed: DataFrame, reached: DataFrame) -> DataFrame:
-    """Pairs of tiles that can still add a connection, as (`doc_id`, `family`, `tile`).
+def _left_over(bands: DataFrame, placed: DataFrame, reached: DataFrame) -> DataFrame:
+    """What can still add a connection in families of several tiles, as (`doc_id`, `family`, `tile`, `component_id`).
 
-    In each family that spans several tiles, texts outside its largest group
-    are dealt into blocks, and every block meets every tile of the family.
+    Here each band with texts of different groups is a family of its own, and
+    of bands with the same texts one is taken. Texts outside a band's largest
+    group are dealt into blocks, and every block meets every tile of the band.
     """
-    grouped = placed.where("tiles > 1").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "family", "tiles", "tile", F.coalesce("component_id", "doc_id").alias("component_id"))
+    grouped = (bands.join(placed.where("tiles > 1").select("doc_id"), "doc_id")
+               .join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", F.col("band").alias("family"), F.coalesce("component_id", "doc_id").alias("component_id")))
     grouped = stored(grouped, "grouped")
-    largest = (grouped.groupBy("family", "component_id").count().groupBy("family")
-               .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
-                    (F.sum("count") - F.max("count")).alias("others")))
-    largest = stored(largest.where("others > 0").withColumn("blocks", F.ceil(F.col("others") / TILE)), "largest")
-    rows = grouped.join(largest, "family")
+    groups = grouped.groupBy("family", "component_id").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two"))
+    mixed_bands = (groups.groupBy("family").agg(
+        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"), F.sum("count").alias("all"),
+        (F.sum("count") - F.max("count")).alias("others"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")).where("others > 0")
+        .groupBy("all", "others", "largest", "one", "two").agg(F.min("family").alias("family")))
+    mixed_bands = stored(mixed_bands.select("family", "largest", F.ceil(F.col("others") / TILE).alias("blocks"),
+                                            F.ceil(F.col("all") / TILE).alias("tiles")), "mixed")
+    rows = grouped.join(mixed_bands, "family").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
     outside = rows.where("component_id != largest").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks"))
     with_tiles = outside.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     with_blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return with_tiles.select("doc_id", "family", "block", "tile").unionByName(
-        with_blocks.select("doc_id", "family", "block", "tile")).distinct().select(
-        "doc_id", "family", F.concat_ws("/", "block", "tile").alias("tile"))
+    columns = ["doc_id", "family", "component_id", "block", "tile"]
+    return with_tiles.select(*columns).unionByName(with_blocks.select(*columns)).distinct().select(
+        "doc_id", "family", "component_id", F.concat_ws("/", "block", "tile").alias("tile"))
+
+
+def _likely_tiles(rows: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Those `rows` whose sketch has a likely partner of another group in its tile."""
+
+    def likely(tile: pa.Table) -> pa.Table:
+        ids, groups, sizes = (tile[c].to_numpy() for c in ("doc_id", "component_id", "n_shingles"))
+        registers = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
+        found = np.zeros(len(ids), bool)
+        for i in range(len(ids) - 1):
+            later = i + 1 + np.flatnonzero((groups[i + 1:] != groups[i]) & ~(found[i] & found[i + 1:])
+                                           & (np.minimum(sizes[i], sizes[i + 1:]) >= threshold * np.maximum(sizes[i], sizes[i + 1:])))
+            if len(later):
+                later = later[likely_similarity(registers[i], sizes[i], registers[later], sizes[later]) >= threshold - MARGIN]
+                found[later] = True
+                found[i] |= len(later) > 0
+        return tile.filter(pa.array(found)).select(["doc_id", "family", "tile"])
+
+    known = sketches.where("sketch is not null").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    return (rows.join(known, "doc_id").select("doc_id", "family", "tile", "component_id", "n_shingles", "sketch")
+            .groupBy("family", "tile").applyInArrow(likely, "doc_id long, family long, tile string"))
