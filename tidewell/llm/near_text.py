@@ -154,7 +154,7 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Equal sets are merged first, so thousands of copies cost no comparisons.
     A pair at the threshold shares no band with a probability of 5 in 100,000.
-    Families larger than a tile are compared tile by tile. Of what that leaves
+    Families larger than a tile are dealt into tiles twice. Of what that leaves
     unconnected, only texts that share a band meet again: first their sketches,
     then the texts with a likely partner. An empty table gives an empty result.
     """
@@ -181,6 +181,10 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
                            shingle_words, threshold), "links")
     links = within
     if not placed.where("tiles > 1").isEmpty():
+        # Dealt anew, the texts of different tiles meet, which joins what each tile has connected of a large group.
+        dealt = placed.where("tiles > 1").select(
+            "doc_id", "family", F.pmod(F.xxhash64("doc_id", F.lit(2)), "tiles").cast("string").alias("tile"))
+        within = within.unionByName(stored(_links(texts.join(dealt, "doc_id"), shingle_words, threshold), "links"))
         again = stored(_likely_tiles(_left_over(bands, placed, components(within)), sketches, threshold), "likely")
         texts = likely_in(texts, again, "doc_id")
         links = within.unionByName(stored(_links(texts.join(again, "doc_id"), shingle_words, threshold), "links"))
