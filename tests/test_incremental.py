@@ -123,3 +123,14 @@ def test_changed_files_and_empty_input(spark, small_dir, tmp_path, build, table)
     fresh = build(VersionedStore(spark, str(tmp_path / "fresh")), rows)
     assert again.columns == fresh.columns and again.count() > 0
     assert again.exceptAll(fresh).isEmpty() and fresh.exceptAll(again).isEmpty()
+
+
+def test_newest_months_move_lines_once_and_ignore_copies(spark):
+    schema = ("source_file string, line_no long, file_mtime timestamp, listing_id string, country string, city string, date string, vacant_days int, "
+              "reserved_days int, length_of_stay_avg double, occupancy double, rate_avg double, native_revenue double, revenue double, surplus string")
+    first, second = datetime.datetime(2021, 1, 1), datetime.datetime(2021, 2, 1)
+    rows = [("a_b_1.csv", 1, first, "7", None, None, "2020-12", 1, 1, 1.0, 0.25, 1.0, 1.0, 1.0, None)] * 2
+    rows += [("a_b_2.csv", 1, second, "7", None, None, "2020-12", 1, 1, 1.0, 0.5, 1.0, 1.0, 1.0, None)] * 2
+    newest = incremental.latest_months(spark.createDataFrame(rows, schema), ["country", "occupancy"])
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.listing_id, r.month, r.country, r.occupancy) for r in newest.collect()] == [(7, "2020-12", "a", 0.5)]

@@ -34,10 +34,15 @@ def duplicate_lines_report(listing_rows: DataFrame, monthly_rows: DataFrame) ->
     return dups(listing_rows, "listing_rows").unionByName(dups(monthly_rows, "monthly_rows"))
 
 
+def dated_monthly_lines(monthly_rows: DataFrame) -> DataFrame:
+    """Kept monthly lines with a valid month, copies of a line included."""
+    rows = cleaning.clean_monthly_rows(monthly_rows)
+    return rows.where(valid_year_month(F.col("date"))).withColumnRenamed("date", "month")
+
+
 def monthly_candidates(monthly_rows: DataFrame) -> DataFrame:
     """Kept monthly lines with a valid month, one per delivered line."""
-    rows = cleaning.clean_monthly_rows(distinct_lines(monthly_rows))
-    return rows.where(valid_year_month(F.col("date"))).withColumnRenamed("date", "month")
+    return dated_monthly_lines(distinct_lines(monthly_rows))
 
 
 def restated_months_report(monthly_rows: DataFrame) -> DataFrame:
@@ -213,6 +218,5 @@ def listing_candidates(listing_rows: DataFrame) -> DataFrame:
 
 def latest_listings(listing_rows: DataFrame) -> DataFrame:
     """Newest kept row per listing id (file time, then file name, then line)."""
-    cand = listing_candidates(listing_rows)
-    return latest_per_key(cand, ["listing_id"], ["file_mtime", "source_file", "line_no"],
+    return latest_per_key(cleaning.clean_listing_rows(listing_rows), ["listing_id"], ["file_mtime", "source_file", "line_no"],
                           cleaning.LISTING_COLUMNS + ["file_mtime"])

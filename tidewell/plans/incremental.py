@@ -54,7 +54,7 @@ def delivered(rows: DataFrame, applied: DataFrame | None) -> tuple[DataFrame, Da
     changed = not fresh.join(applied, "source_file", "left_semi").isEmpty()
     if changed and applied.join(files, "source_file", "left_anti").isEmpty():
         return rows, files, True
-    return rows.join(fresh.select("source_file"), "source_file", "left_semi"), fresh, False
+    return rows.join(F.broadcast(fresh.select("source_file")), "source_file", "left_semi"), fresh, False
 
 
 def merge_latest(current: DataFrame | None, candidates: DataFrame, keys: Sequence[str],
@@ -145,13 +145,19 @@ def listing_candidates(rows: DataFrame) -> DataFrame:
 
 
 def monthly_candidates(rows: DataFrame) -> DataFrame:
-    return audits.monthly_candidates(rows)
+    """Monthly lines to pick the newest from; copies of a line may stay, as only one row per key is kept."""
+    return audits.dated_monthly_lines(rows)
+
+
+def latest_months(monthly_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of each listing-month's newest delivery; only they are moved and sorted."""
+    return merge_latest(None, monthly_candidates(monthly_rows), ["listing_id", "month"], columns)
 
 
 def listing_latest(store: VersionedStore, listing_rows: DataFrame) -> DataFrame:
     """Upsert listing scrapes into the current listing table (one row per listing id)."""
     table = CurrentTable(store, "current_listings", ["listing_id"], cleaning.LISTING_COLUMNS)
-    return table.merge(listing_rows, listing_candidates)
+    return table.merge(listing_rows, cleaning.clean_listing_rows)
 
 
 def monthly_latest(store: VersionedStore, monthly_rows: DataFrame) -> DataFrame:
