@@ -35,8 +35,8 @@ def deliver(store: VersionedStore, monthly_rows: DataFrame) -> DataFrame:
             files = files.join(tables[known], "source_file", "left_anti")
     if handles and files.isEmpty():
         return current(store)
-    # Of one file, only its last word on a listing and month can ever count.
-    fresh = latest_per_key(monthly_candidates(monthly_rows.join(files, "source_file", "left_semi")), [*KEY, "source_file"], DELIVERY_ORDER, ROW).select(*ROW)
+    new_lines = monthly_rows.join(F.broadcast(files), "source_file", "left_semi") if handles else monthly_rows.where("source_file is not null")
+    fresh = monthly_candidates(new_lines).select(*ROW)
     rows = tables["rows"].unionByName(fresh) if handles else fresh
     carry = {name: handles[name] for name in ("candidates", "files")} if handles else {}
     recalled = tables["recalled"] if handles else files.limit(0)
@@ -54,19 +54,22 @@ def recall(store: VersionedStore, files: DataFrame) -> DataFrame:
 
     One row per listing and month whose figures came from one of them:
     'restored' if an earlier delivery takes their place, else 'removed', with the
-    figures before and after. Only these rows are worked out anew.
+    figures before and after. Only these rows are worked out anew. File names
+    are few beside lines, so they go to the lines, which stay where they are.
     """
     handles = store.latest_tables(RECALLABLE_SET)
     tables = {name: handle.read() for name, handle in handles.items()}
     fresh = files.select("source_file").distinct().join(tables["recalled"], "source_file", "left_anti")
-    before = tables["rows"].join(fresh, "source_file", "left_semi")
+    before = tables["rows"].join(F.broadcast(fresh), "source_file", "left_semi")
     recalled = tables["recalled"].unionByName(fresh)
-    others = tables["candidates"].join(recalled, "source_file", "left_anti").join(before.select(*KEY), KEY, "left_semi")
-    restored = latest_per_key(others, KEY, DELIVERY_ORDER, ROW)
+    others = tables["candidates"].join(F.broadcast(recalled), "source_file", "left_anti").join(before.select(*KEY), KEY, "left_semi")
+    rows = tables["rows"]
     if not fresh.isEmpty():
-        rows = tables["rows"].join(fresh, "source_file", "left_anti").unionByName(restored)
-        store.publish(RECALLABLE_SET, {"rows": rows, "recalled": recalled}, carry={name: handles[name] for name in ("candidates", "files")})
-    after = restored.select(*KEY, *[F.col(c).alias(f"{c}_after") for c in (*FIGURES, "file_mtime")])
+        left = rows.join(F.broadcast(fresh), "source_file", "left_anti").unionByName(latest_per_key(others, KEY, DELIVERY_ORDER, ROW))
+        version, _ = store.publish(RECALLABLE_SET, {"rows": left, "recalled": recalled}, carry={name: handles[name] for name in ("candidates", "files")})
+        rows = store.read_version(RECALLABLE_SET, version)["rows"]
+    # What took the place of recalled rows is read back, not worked out again.
+    after = rows.select(*KEY, *[F.col(c).alias(f"{c}_after") for c in (*FIGURES, "file_mtime")])
     return before.join(after, KEY, "left").select(
         *KEY, F.when(F.col("file_mtime_after").isNull(), "removed").otherwise("restored").alias("outcome"),
         *[F.col(c).alias(f"{c}_before") for c in FIGURES], *[f"{c}_after" for c in (*FIGURES, "file_mtime")])
