@@ -72,7 +72,7 @@ def apply_batch(store: VersionedStore, batch: DataFrame) -> None:
             files = files.join(handles["files"].read(), ["source_file", "digest"], "left_anti")
         if files.isEmpty():
             return
-        fresh = batch.join(files, "source_file", "left_semi")
+        fresh = batch.join(F.broadcast(files), "source_file", "left_semi")
         bad = stream_bad_lines(fresh)
         if handles:
             bad = bad.join(handles[QUARANTINE_TABLE].read(), ["source_file", "line_no"], "left_anti")
