@@ -55,10 +55,17 @@ def _unapplied(rows: DataFrame, applied: DataFrame) -> tuple[DataFrame, bool]:
     return fresh, changed
 
 
+def _written(store: VersionedStore, **tables: DataFrame) -> dict[str, DataFrame]:
+    """The tables, written beside the warehouse and read back."""
+    name = f"{SET}_inputs"
+    version, _ = store.publish(name, tables)
+    return store.read_version(name, version)
+
+
 def bootstrap(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataFrame:
     """First version: a full build that also records applied files and waiting rows."""
-    staged = Staged.from_raw(raw)
-    wh = Warehouse.build(staged)
+    # Several tables are made from each staged one, which is cleaned and written once.
+    wh = Warehouse.build(Staged.published(raw, lambda name, rows: _written(store, **{name: rows})[name]))
     listings = cleaning.clean_listing_rows(raw.listing_rows)
     waiting = (cleaning.clean_monthly_rows(raw.monthly_rows)
                .join(cleaning.listing_ids(listings), "listing_id", "left_anti"))
@@ -95,14 +102,14 @@ def refresh(spark: SparkSession, raw: RawInputs, store: VersionedStore) -> DataF
     rebuild = listings_changed or monthly_changed
     if rebuild:
         listing_files, monthly_files = file_digests(raw.listing_rows), file_digests(raw.monthly_rows)
-    new_listings = cleaning.clean_listing_rows(raw.listing_rows.join(listing_files, "source_file", "left_semi"))
-    monthly = cleaning.clean_monthly_rows(raw.monthly_rows.join(monthly_files, "source_file", "left_semi"))
+    new_listings = cleaning.clean_listing_rows(raw.listing_rows.join(F.broadcast(listing_files), "source_file", "left_semi"))
+    monthly = cleaning.clean_monthly_rows(raw.monthly_rows.join(F.broadcast(monthly_files), "source_file", "left_semi"))
     known = new_listings.select("listing_id")
     if not rebuild:
         monthly = monthly.unionByName(tables["waiting_monthly"])
         known = known.unionByName(tables["airbnb_listing"].select("listing_id"))
     known = cleaning.listing_ids(known)
-    matched = monthly.join(known, "listing_id", "left_semi")
+    matched = _written(store, matched=monthly.join(known, "listing_id", "left_semi"))["matched"]
     still_waiting = monthly.join(known, "listing_id", "left_anti")
 
     names = (new_listings.select(F.col("country").alias("country_name"))
