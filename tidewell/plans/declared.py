@@ -29,7 +29,7 @@ from tidewell.plans.cleaning import LINEAGE
 from tidewell.plans.warehouse import Staged, Warehouse, dim_listing, fact_monthly
 from tidewell.sources.store import VersionedStore
 
-DECLARED_SET, JUDGED_SET = "declared_warehouse", "judged_rows"
+DECLARED_SET, JUDGED_SET, SETTLED_SET = "declared_warehouse", "judged_rows", "settled_rows"
 REJECTED = "_rejected"
 OUTCOME_SCHEMA = StructType([StructField("table_name", StringType()), StructField("outcome", StringType()), StructField("row_count", LongType())])
 
@@ -73,7 +73,9 @@ def judge(name: str, rows: DataFrame, loaded: dict[str, DataFrame], order: Seque
     key = next(columns for table, columns in UNIQUE_KEYS if table == name)
     chosen = (judged.where("reason is null").groupBy(*key).agg(F.max(F.struct(*order, "_row")).alias("_last"))
               .select(F.col("_last._row").alias("_row"), F.lit(True).alias("_chosen")))
-    settled = judged.join(chosen, "_row", "left")
+    # The loaded and the rejected rows, and the tables that refer to them, all read this.
+    version, _ = store.publish(f"{SETTLED_SET}_{name}", {name: judged.join(chosen, "_row", "left")})
+    settled = store.read_version(f"{SETTLED_SET}_{name}", version)[name]
     types = {c: d for t, c, d in DECLARED_TYPES if t == name}
     fit = settled.where("_chosen").select(*[as_declared(types[c], F.col(c)).alias(c) if c in types else F.col(c) for c in columns])
     return fit, settled.where("_chosen is null").select(*columns, F.coalesce("reason", F.lit("duplicate_key")).alias("reason"))
