@@ -7,9 +7,11 @@ import re
 
 import pytest
 
+from tidewell.llm import components as components_module
 from tidewell.llm import near_text
 from tidewell.llm.components import components
 from tidewell.llm.near_text import near_text_groups
+from tidewell.llm.storage import stored
 
 
 def brute_force(rows, size, threshold=0.8):
@@ -64,3 +66,18 @@ def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90), (70, 90), (5, 5), (200, 200)]
     got = {r.node: r.component_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(2, 41)} | {80: 70, 90: 70}
+
+
+def test_rounds_of_the_search_for_groups_shuffle_once(spark, monkeypatch):
+    plans = []
+
+    def kept(df, name):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return stored(df, name)
+
+    monkeypatch.setattr(components_module, "stored", kept)
+    links = [(i, i + 1) for i in range(20)] + [(i + 1, i) for i in range(20)] + [(30, 31), (30, 32), (32, 31), (40, 40)]
+    got = components_module.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(1, 21)] + [(31, 30), (32, 30)]
+    rounds = [plan for name, plan in plans[1:] if name == "links"]
+    assert rounds and not any("Aggregate" in plan for plan in rounds)
